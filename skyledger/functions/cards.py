@@ -84,3 +84,13 @@ def header_map(cards: Column, path: Column | None = None, drop_blank_eq: bool =
         )
         entries = F.concat(F.filter(entries, lambda e: ~e["k"].isin("FILEPATH", "FILENAME")), extra)
     return F.map_from_entries(entries)
+
+
+def keyword_value(cards: Column, keyword: str) -> Column:
+    """Value text of the last card of one keyword, without parsing the whole header.
+
+    A filter over the card array, so it is cheap enough for checks that need
+    a single keyword (an extension count, say) from many headers.
+    """
+    hits = F.filter(cards, lambda c: (card_keyword(c) == keyword) & (F.substring(c, 9, 2) == "= "))
+    return card_value(F.try_element_at(hits, F.lit(-1)))

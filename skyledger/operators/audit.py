@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cards import keyword_value
 from .inventory import raw_exposure_files
 
 MIN_SIZE = 250 * 1024 * 1024
@@ -18,7 +19,7 @@ WHOLE_NEXTEND = 70
 
 def corrupt_file_audit(
     listing: DataFrame,
-    nextend: DataFrame,
+    raw_headers: DataFrame,
     expmin: int = 0,
     expmax: int = 100_000_000,
     links: bool = False,
@@ -26,21 +27,36 @@ def corrupt_file_audit(
 ) -> DataFrame:
     """``(path, expnum, length, verdict, reason)`` for raw files with ``expmin < expnum < expmax``.
 
-    ``nextend`` maps ``path`` to the header's NEXTEND (as read from the file
-    header). A file is bad when (with ``links``) it is a link to nothing, when
-    it is empty, or when it is under ``min_size`` and its header does not show
-    the full extension count. Files of ``min_size`` or more are kept.
+    Rules in order: with ``links``, a link to nothing is bad (without it such
+    a link is kept and not looked at further); an empty file (or one of
+    unknown length) is bad; a file under ``min_size`` is bad unless one of
+    its header reads (``raw_headers``: ``path``, ``cards``, ``read_error``)
+    shows the full extension count. Files of ``min_size`` or more are kept
+    without opening them. Only the headers of undersized files are looked at,
+    and only their NEXTEND card is read.
     """
     files = raw_exposure_files(listing, "raw").where(
         (F.col("expnum") > F.lit(expmin)) & (F.col("expnum") < F.lit(expmax))
     )
-    small = files.where(F.col("length") < F.lit(min_size)).select("path")
-    counts = nextend.join(small, "path", "left_semi").groupBy("path").agg(F.max("nextend").alias("_nextend"))
-    joined = files.join(counts, "path", "left")
     broken = F.col("is_link") & ~F.col("target_exists")
     empty = F.col("length").isNull() | (F.col("length") == 0)
-    undersized = (F.col("length") < F.lit(min_size)) & ~F.coalesce(F.col("_nextend") == WHOLE_NEXTEND, F.lit(False))
-    reason = F.when(F.lit(links) & broken, "broken link").when(empty, "empty file").when(undersized, "undersized and not whole")
+    small = files.where(~broken & ~empty & (F.col("length") < F.lit(min_size))).select("path")
+    readable = raw_headers.where(F.col("cards").isNotNull() & F.col("read_error").isNull())
+    whole = (
+        readable.join(small, "path", "left_semi")
+        .select("path", keyword_value(F.col("cards"), "NEXTEND").try_cast("int").alias("_nextend"))
+        .where(F.col("_nextend") == WHOLE_NEXTEND)
+        .select("path")
+        .distinct()
+        .withColumn("_whole", F.lit(True))
+    )
+    joined = files.join(whole, "path", "left")
+    undersized = (F.col("length") < F.lit(min_size)) & F.col("_whole").isNull()
+    reason = (
+        F.when(broken, F.when(F.lit(links), F.lit("broken link")))
+        .when(empty, F.lit("empty file"))
+        .when(undersized, F.lit("undersized and not whole"))
+    )
     return joined.select(
         "path",
         "expnum",

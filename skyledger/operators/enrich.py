@@ -70,6 +70,11 @@ def _typed(c: Column, dtype: str) -> Column:
     return value
 
 
+def header_text(header: Column, keyword: str) -> Column:
+    """Trimmed text of a header keyword, null when absent or blank."""
+    return _text(header_value(header, keyword))
+
+
 def _nan_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 

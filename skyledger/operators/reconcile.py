@@ -154,6 +154,49 @@ def _usable(files: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_copies(files: DataFrame, wanted: DataFrame, tier: int, source: str) -> DataFrame:
+    """Usable copies of wanted ``(expnum, nite)`` with their place in the preference order."""
+    return _usable(files).join(wanted, ["expnum", "nite"], "left_semi").select(
+        "expnum",
+        F.lit(tier).alias("_tier"),
+        F.col("root_rank").alias("_rank"),
+        F.col("in_src").cast("int").alias("_src"),
+        F.col("path").alias("location"),
+        F.lit(source).alias("source"),
+    )
+
+
+def _first_per_expnum(candidates: DataFrame) -> DataFrame:
+    """``(expnum, source, location)``: the first candidate of each exposure in preference order.
+
+    ``min(struct)`` in a ``groupBy`` combines map-side, so an exposure with
+    many copies never needs a window or one task holding all of them.
+    """
+    best = candidates.groupBy("expnum").agg(F.min(F.struct("_tier", "_rank", "_src", "location", "source")).alias("_b"))
+    return best.select("expnum", F.col("_b.source").alias("source"), F.col("_b.location").alias("location"))
+
+
+def wanted_exposures(log: DataFrame, expnums: DataFrame | None = None) -> DataFrame:
+    """``(expnum, nite)``: logged exposures (optionally only ``expnums``) with their true night."""
+    wanted = log_nights(log).select("expnum", "nite")
+    if expnums is not None:
+        wanted = wanted.join(expnums.select(F.col("expnum").cast("bigint")).distinct(), "expnum", "left_semi")
+    return wanted
+
+
+def choose_local_copies(listing: DataFrame, log: DataFrame, expnums: DataFrame | None = None) -> DataFrame:
+    """``(expnum, nite, path)``: the local raw file each logged exposure is read from.
+
+    Copies must lie under the exposure's true night; roots are taken in rank
+    order and ``<nite>/`` before ``<nite>/src/``. Empty files and broken
+    links are not copies.
+    """
+    wanted = wanted_exposures(log, expnums)
+    local = _ranked_copies(raw_exposure_files(listing, "raw"), wanted, 1, "local")
+    chosen = _first_per_expnum(local)
+    return chosen.join(wanted, "expnum").select("expnum", "nite", F.col("location").alias("path"))
+
+
 def locate_exposures(
     listing: DataFrame,
     log: DataFrame,
@@ -167,34 +210,20 @@ def locate_exposures(
     mirror; then the remote archive (lowest checksum). Unresolved exposures
     are kept with null source and location.
     """
-    wanted = log_nights(log).select("expnum", "nite")
-    if expnums is not None:
-        wanted = wanted.join(expnums.select(F.col("expnum").cast("bigint")).distinct(), "expnum", "left_semi")
-    local = _usable(raw_exposure_files(listing, "raw")).select(
-        "expnum", "nite",
-        F.lit(1).alias("_tier"), F.col("root_rank").alias("_rank"), F.col("in_src").cast("int").alias("_src"),
-        F.lit("local").alias("source"), F.col("path").alias("location"),
-    )
-    mirror = _usable(raw_exposure_files(listing, "mirror")).select(
-        "expnum", "nite",
-        F.lit(2).alias("_tier"), F.col("root_rank").alias("_rank"), F.col("in_src").cast("int").alias("_src"),
-        F.lit("mirror").alias("source"), F.col("path").alias("location"),
-    )
-    on_disk = local.unionByName(mirror).join(wanted, ["expnum", "nite"], "left_semi")
+    wanted = wanted_exposures(log, expnums)
+    local = _ranked_copies(raw_exposure_files(listing, "raw"), wanted, 1, "local")
+    mirror = _ranked_copies(raw_exposure_files(listing, "mirror"), wanted, 2, "mirror")
     remote_rows = remote.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(F.min("md5sum").alias("_md5"))
     remote_rows = remote_rows.join(wanted.select("expnum"), "expnum", "left_semi").select(
         "expnum",
-        F.lit(None).cast("int").alias("nite"),
-        F.lit(3).alias("_tier"), F.lit(0).alias("_rank"), F.lit(0).alias("_src"),
-        F.lit("remote").alias("source"),
+        F.lit(3).alias("_tier"),
+        F.lit(0).alias("_rank"),
+        F.lit(0).alias("_src"),
         F.concat(F.lit(remote_base.rstrip("/") + "/api/retrieve/"), F.col("_md5")).alias("location"),
+        F.lit("remote").alias("source"),
     )
-    candidates = on_disk.unionByName(remote_rows)
-    best = candidates.groupBy("expnum").agg(
-        F.min(F.struct("_tier", "_rank", "_src", "location", "source")).alias("_best")
-    )
-    out = wanted.join(best, "expnum", "left")
-    return out.select("expnum", "nite", F.col("_best.source").alias("source"), F.col("_best.location").alias("location"))
+    best = _first_per_expnum(local.unionByName(mirror).unionByName(remote_rows))
+    return wanted.join(best, "expnum", "left").select("expnum", "nite", "source", "location")
 
 
 def holdings_by_night(log: DataFrame, local: DataFrame, mirror: DataFrame, remote: DataFrame) -> DataFrame:

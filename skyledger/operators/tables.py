@@ -139,18 +139,29 @@ def check_batch(batch: DataFrame, spec: TableSpec, existing: DataFrame | None =
 def conform_and_append(store: TableStore, spec: TableSpec, batch: DataFrame, dry_run: bool = False) -> DataFrame:
     """Append the rows of ``batch`` that fit ``spec`` to its table; write the rest to ``<name>_rejects``.
 
-    The table is created when absent. Returns the accepted rows, read back
-    from what was written (or computed, on a dry run) with ``accepted`` and
-    ``reason`` columns.
+    The table is created when absent. The checked batch is computed once and
+    written to a staging table, which cuts its lineage; accepted rows are then
+    copied into the table and rejected ones into the rejects table, so the
+    work behind the batch never runs twice. Returns the accepted rows as
+    written, with ``accepted`` and ``reason`` columns. A dry run writes nothing
+    and returns the accepted rows as computed.
     """
     existing = store.read(spec.name, spec) if store.exists(spec.name) else None
     accepted, rejects = check_batch(batch, spec, existing)
+    flags = {"accepted": F.lit(True), "reason": F.lit(None).cast("string")}
     if dry_run:
-        return accepted.withColumns({"accepted": F.lit(True), "reason": F.lit(None).cast("string")})
-    scratch = store.create(f"_{spec.name}_batch", accepted)
-    store.append(spec.name, scratch)
-    store.append(f"{spec.name}_rejects", rejects)
-    return scratch.withColumns({"accepted": F.lit(True), "reason": F.lit(None).cast("string")})
+        return accepted.withColumns(flags)
+    staged = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects)
+    staged = store.create(f"_{spec.name}_staging", staged)
+    ok = staged.where(F.col("reason").isNull()).select(*spec.names)
+    store.append(spec.name, ok)
+    store.append(f"{spec.name}_rejects", staged.where(F.col("reason").isNotNull()))
+    return ok.withColumns(flags)
+
+
+def quarantine(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Append rows set aside before a batch was formed (unreadable files, say) to ``<name>_quarantine``."""
+    store.append(f"{name}_quarantine", rows)
 
 
 def strip_directory(c: Column) -> Column:
