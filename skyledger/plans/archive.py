@@ -152,3 +152,143 @@ class Archive:
     @property
     def raw_files(self) -> DataFrame:
         return raw_exposure_files(self.listing, "raw")
+
+
+# Reference SQL. Each job below states its result a second time as one DuckDB
+# statement over the folder's tables (registered as views under their names),
+# written from the job's definition rather than from the Spark code, so the
+# two can be compared. These fragments are the common table expressions the
+# statements share; ``{card}`` stands for one FITS card.
+
+SQL_CARD_VALUE = r"""(CASE WHEN starts_with(ltrim(substr({card}, 11)), '''')
+      THEN rtrim(replace(regexp_extract(ltrim(substr({card}, 11)), '^''((?:[^'']|'''')*)''', 1), '''''', ''''))
+      WHEN regexp_matches(trim(regexp_extract(substr({card}, 11), '^([^/]*)', 1)), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[Dd][+-]?[0-9]+$')
+      THEN translate(trim(regexp_extract(substr({card}, 11), '^([^/]*)', 1)), 'Dd', 'EE')
+      ELSE trim(regexp_extract(substr({card}, 11), '^([^/]*)', 1)) END)"""
+
+
+def sql_header_value(cards: str, keyword: str) -> str:
+    """DuckDB text of the last value card of ``keyword`` in the card list ``cards``, blank as null."""
+    last = f"list_filter({cards}, c -> trim(substr(c, 1, 8)) = '{keyword}' AND substr(c, 9, 2) = '= ')[-1]"
+    return f"nullif(trim({SQL_CARD_VALUE.format(card=last)}), '')"
+
+
+SQL_RAW_FILES = r"""raw_files AS (
+    SELECT DISTINCT path, length, is_link, target_exists, root_rank, tree,
+           CAST(regexp_extract(path, '/DECam_([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) AS expnum,
+           CAST(regexp_extract(path, '/([0-9]{8})/(src/)?[^/]+$', 1) AS INTEGER) AS nite,
+           regexp_matches(path, '/src/[^/]+$') AS in_src,
+           regexp_extract(path, '[^/]+$') AS name
+    FROM file_listing
+    WHERE NOT is_dir
+      AND regexp_matches(path, '/[0-9]{8}/(src/)?DECam_[0-9]+\.fits(\.fz)?$')
+      AND CAST(regexp_extract(path, '/DECam_([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) BETWEEN 100000 AND 100000000
+)"""
+
+SQL_LOG_NIGHTS = r"""log_nights AS (
+    SELECT CAST(id AS BIGINT) AS expnum, min(date) AS date,
+           CAST(strftime(min(date) - INTERVAL 12 HOUR, '%Y%m%d') AS INTEGER) AS nite
+    FROM observing_log GROUP BY 1
+)"""
+
+SQL_REMOTE = r"""remote AS (
+    SELECT md5sum,
+           CASE WHEN n BETWEEN 100000 AND 100000000 THEN n END AS expnum,
+           CAST(strftime(caldat, '%Y%m%d') AS INTEGER) AS nite,
+           ifilter AS filter, ra_min AS ra, dec_min AS dec,
+           CASE WHEN isnan(exposure) THEN NULL ELSE exposure END AS exposure,
+           proc_type, obs_type, proposal, release_date, caldat, filesize, instrument
+    FROM (SELECT *, TRY_CAST(regexp_extract(original_filename, '(?:^|[/_])([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) AS n
+          FROM remote_inventory)
+)"""
+
+SQL_SEARCH = r"""search AS (
+    SELECT * FROM remote
+    WHERE (instrument IS NULL OR lower(instrument) = 'decam') AND obs_type = 'object' AND proc_type = 'raw'
+      AND caldat BETWEEN DATE '2012-11-01' AND DATE '2023-01-01'
+      AND exposure BETWEEN 30 AND 10000
+      AND (starts_with(filter, 'u') OR starts_with(filter, 'g') OR starts_with(filter, 'r')
+           OR starts_with(filter, 'i') OR starts_with(filter, 'z') OR starts_with(filter, 'Y'))
+)"""
+
+SQL_CANDIDATES = r"""candidates AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY expnum ORDER BY md5sum) AS rn,
+               count(*) OVER (PARTITION BY expnum) AS n_rows
+        FROM search WHERE expnum IS NOT NULL)
+    WHERE rn = 1
+)"""
+
+SQL_BLOCKED = r"""blocked AS (
+    SELECT DISTINCT CAST(v AS BIGINT) AS expnum FROM (
+        SELECT trim(regexp_replace(line, '#.*$', '')) AS v FROM id_lists WHERE list_name = 'blocklist')
+    WHERE regexp_matches(v, '^[0-9]+$')
+)"""
+
+SQL_RAW_KEYS = r"""raw_keys AS (
+    SELECT path, tree,
+           regexp_matches(name, '\.fits(\.fz)?$') AS is_fits,
+           TRY_CAST(regexp_extract(name, '(?:^|_)([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) AS number,
+           length(path) - length(replace(path, '/', '')) AS slashes,
+           CASE WHEN regexp_matches(path, '/([0-9]{8})/(src/)?[^/]+$')
+                 AND length(path) - length(replace(path, '/', '')) >= 2
+                THEN CAST(regexp_extract(path, '/([0-9]{8})/(src/)?[^/]+$', 1) AS INTEGER) END AS nite
+    FROM (SELECT path, tree, regexp_extract(path, '[^/]*$') AS name FROM file_listing WHERE NOT is_dir)
+)"""
+
+# The exposure table's columns used by the selections: one row per exposure,
+# from the readable raw header of the smallest path.
+SQL_EXPOSURES = (
+    r"""headers AS (
+    SELECT DISTINCT path, cards FROM raw_headers WHERE cards IS NOT NULL AND read_error IS NULL
+),
+exposure_rows AS (
+    SELECT path,
+           TRY_CAST(""" + sql_header_value("cards", "EXPNUM") + r""" AS BIGINT) AS expnum,
+           """ + sql_header_value("cards", "FILTER") + r""" AS filter,
+           TRY_CAST(""" + sql_header_value("cards", "EXPTIME") + r""" AS DOUBLE) AS exptime,
+           """ + sql_header_value("cards", "PROPID") + r""" AS propid,
+           """ + sql_header_value("cards", "RA") + r""" AS ra_text,
+           """ + sql_header_value("cards", "DEC") + r""" AS dec_text,
+           TRY_CAST(""" + sql_header_value("cards", "DATE-OBS") + r""" AS TIMESTAMP) AS date_obs,
+           TRY_CAST(""" + sql_header_value("cards", "ZD") + r""" AS DOUBLE) AS zd
+    FROM headers
+),
+exposure_sky AS (
+    SELECT *,
+           CASE WHEN regexp_matches(ra_text, '^\s*[+-]?\s*[0-9]+(\.[0-9]*)?:[0-9]+(\.[0-9]*)?:[0-9]+(\.[0-9]*)?\s*$')
+                THEN 15 * (CASE WHEN starts_with(ltrim(ra_text), '-') THEN -1 ELSE 1 END)
+                     * (abs(CAST(regexp_extract(ra_text, '([0-9.]+):', 1) AS DOUBLE))
+                        + CAST(regexp_extract(ra_text, ':([0-9.]+):', 1) AS DOUBLE) / 60
+                        + CAST(regexp_extract(ra_text, ':([0-9.]+)\s*$', 1) AS DOUBLE) / 3600) END AS radeg,
+           CASE WHEN regexp_matches(dec_text, '^\s*[+-]?\s*[0-9]+(\.[0-9]*)?:[0-9]+(\.[0-9]*)?:[0-9]+(\.[0-9]*)?\s*$')
+                THEN (CASE WHEN starts_with(ltrim(dec_text), '-') THEN -1 ELSE 1 END)
+                     * (abs(CAST(regexp_extract(dec_text, '([0-9.]+):', 1) AS DOUBLE))
+                        + CAST(regexp_extract(dec_text, ':([0-9.]+):', 1) AS DOUBLE) / 60
+                        + CAST(regexp_extract(dec_text, ':([0-9.]+)\s*$', 1) AS DOUBLE) / 3600) END AS decdeg,
+           CASE filter WHEN 'u DECam c0006 3500.0 1000.0' THEN 'u'
+                       WHEN 'g DECam SDSS c0001 4720.0 1520.0' THEN 'g'
+                       WHEN 'r DECam SDSS c0002 6415.0 1480.0' THEN 'r'
+                       WHEN 'i DECam SDSS c0003 7835.0 1470.0' THEN 'i'
+                       WHEN 'z DECam SDSS c0004 9260.0 1520.0' THEN 'z'
+                       WHEN 'Y DECam c0005 10095.0 1130.0' THEN 'Y'
+                       WHEN 'VR DECam c0007 6300.0 2600.0' THEN 'VR'
+                       WHEN 'N964 DECam c0008 9645.0 94.0' THEN 'N964'
+                       WHEN 'solid plate 0.0 0.0' THEN 'block'
+                       WHEN 'pinhole plate 0.0 0.0' THEN 'pin'
+                       WHEN 'Empty 0.0 0.0' THEN 'empty' END AS band
+    FROM exposure_rows
+),
+exposure_gal AS (
+    SELECT *,
+           degrees(asin(greatest(-1, least(1, sin(radians(decdeg)) * sin(radians(27.12825))
+               + cos(radians(decdeg)) * cos(radians(27.12825)) * cos(radians(radeg - 192.85948)))))) AS glat
+    FROM exposure_sky
+),
+exposures AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY expnum ORDER BY path) AS rn FROM exposure_gal
+        WHERE expnum IS NOT NULL)
+    WHERE rn = 1
+)"""
+)

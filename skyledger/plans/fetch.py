@@ -18,7 +18,18 @@ from ..operators import reconcile, search
 from ..operators.tables import TableStore
 from ..session import scratch_folder
 from ..sources import idlists, inventories
-from .archive import REMOTE_BASE, TARGET_ROOT, Archive
+from .archive import (
+    REMOTE_BASE,
+    SQL_BLOCKED,
+    SQL_CANDIDATES,
+    SQL_LOG_NIGHTS,
+    SQL_RAW_FILES,
+    SQL_RAW_KEYS,
+    SQL_REMOTE,
+    SQL_SEARCH,
+    TARGET_ROOT,
+    Archive,
+)
 
 # The main survey's proposal, the default for proposal fills.
 MAIN_SURVEY_PROPID = "2012B-0001"
@@ -26,12 +37,13 @@ MAIN_SURVEY_PROPID = "2012B-0001"
 
 def remote_inventory_scan(spark: SparkSession, root: str) -> DataFrame:
     """The remote inventory snapshot, normalised."""
-    return Archive(spark, root).remote
+    return Archive(spark, root).remote.drop("original_filename")
 
 
 def legacy_inventory_scan(spark: SparkSession, root: str, night_from: str = "start_date") -> DataFrame:
     """The legacy inventory, normalised."""
-    return Archive(spark, root).legacy(night_from)
+    legacy = Archive(spark, root).legacy(night_from)
+    return legacy.select("archive_file", "expnum", "nite", "md5sum", "release_date", "date_obs", "filesize")
 
 
 def id_list_scan(spark: SparkSession, root: str, list_name: str = "blocklist") -> DataFrame:
@@ -41,19 +53,23 @@ def id_list_scan(spark: SparkSession, root: str, list_name: str = "blocklist") -
 
 def archive_search(spark: SparkSession, root: str) -> DataFrame:
     """Remote inventory rows meeting the default raw science search."""
-    return Archive(spark, root).search()
+    found = Archive(spark, root).search()
+    return found.select("md5sum", "expnum", "nite", "filter", "exposure", "proposal", "release_date")
 
 
 def legacy_archive_search(spark: SparkSession, root: str) -> DataFrame:
     """Earliest legacy rows meeting the legacy raw science search."""
     a = Archive(spark, root)
     tstop = (dt.date.fromisoformat(a.today) - dt.timedelta(days=1)).isoformat()
-    return search.legacy_archive_search(a.legacy(), tstop=tstop)
+    found = search.legacy_archive_search(a.legacy(), tstop=tstop)
+    return found.select(
+        "archive_file", "expnum", "nite", "date_obs", "filter", "exposure", "release_date", "md5sum", "filesize"
+    )
 
 
 def dedup_exposures(spark: SparkSession, root: str) -> DataFrame:
     """One searched inventory row per exposure, with its row count."""
-    return Archive(spark, root).candidates()
+    return Archive(spark, root).candidates().select("expnum", "md5sum", "n_rows")
 
 
 def default_release_day(a: Archive) -> str | None:
@@ -147,7 +163,118 @@ def proposal_fill_manifest(
 def inventory_export(spark: SparkSession, root: str, fmt: str = "csv", path: str | None = None) -> DataFrame:
     """Write the normalised remote inventory as a snapshot and read it back."""
     a = Archive(spark, root)
-    df = a.remote
+    df = a.remote.drop("original_filename")
     path = path or scratch_folder(spark, f"inventory-{fmt}")
     inventories.inventory_export(df, path, fmt)
     return inventories.read_inventory_export(spark, path, fmt, df.schema)
+
+
+# Reference SQL of the jobs above (see the note in :mod:`skyledger.plans.archive`).
+
+_WITH_SEARCH = f"WITH {SQL_REMOTE},\n{SQL_SEARCH}"
+_WITH_CANDIDATES = f"{_WITH_SEARCH},\n{SQL_CANDIDATES}"
+_URL = "'https://remote.example.org/api/retrieve/' || md5sum"
+_TARGET = "CASE WHEN nite IS NOT NULL THEN '/arch/vol03/raw/' || printf('%08d', nite) || '/DECam_' || printf('%08d', expnum) || '.fits.fz' END"
+_RELEASE_DAY = "(SELECT max(release_date) FROM search WHERE release_date <= DATE '2023-01-01')"
+
+REMOTE_INVENTORY_SCAN_SQL = f"WITH {SQL_REMOTE}\nSELECT * FROM remote"
+
+ARCHIVE_SEARCH_SQL = f"""{_WITH_SEARCH}
+SELECT md5sum, expnum, nite, filter, exposure, proposal, release_date FROM search"""
+
+DEDUP_EXPOSURES_SQL = f"""{_WITH_CANDIDATES}
+SELECT expnum, md5sum, n_rows FROM candidates"""
+
+MISSING_EXPOSURES_SQL = f"""{_WITH_CANDIDATES},
+{SQL_RAW_KEYS},
+{SQL_BLOCKED}
+SELECT expnum, nite, md5sum FROM candidates
+WHERE expnum NOT IN (SELECT number FROM raw_keys WHERE tree = 'raw' AND is_fits AND nite IS NOT NULL
+                     AND number BETWEEN 100000 AND 100000000)
+  AND expnum NOT IN (SELECT expnum FROM blocked)"""
+
+MISSING_PER_NIGHT_SQL = f"""{_WITH_CANDIDATES},
+{SQL_RAW_FILES},
+{SQL_BLOCKED}
+SELECT nite, count(*) AS n_missing, min(expnum) AS min_expnum, max(expnum) AS max_expnum
+FROM candidates
+WHERE expnum NOT IN (SELECT expnum FROM raw_files WHERE tree = 'raw')
+  AND expnum NOT IN (SELECT expnum FROM blocked)
+GROUP BY nite"""
+
+
+def _fill_manifest_sql(extra: str) -> str:
+    return f"""WITH {SQL_REMOTE},
+search_all AS (SELECT * FROM ({SQL_SEARCH.replace('search AS (', '', 1)}),
+search AS (SELECT * FROM search_all WHERE TRUE {extra}),
+{SQL_CANDIDATES},
+{SQL_RAW_FILES},
+{SQL_BLOCKED},
+{SQL_LOG_NIGHTS},
+manifest AS (
+    SELECT c.expnum, l.nite, c.md5sum FROM candidates c LEFT JOIN log_nights l USING (expnum)
+    WHERE c.expnum NOT IN (SELECT expnum FROM raw_files WHERE tree = 'raw')
+      AND c.expnum NOT IN (SELECT expnum FROM blocked)
+)
+SELECT expnum, nite, md5sum, {_URL} AS source_url, {_TARGET} AS target_path FROM manifest"""
+
+
+ARCHIVE_FILL_MANIFEST_SQL = _fill_manifest_sql("")
+
+PROPOSAL_FILL_MANIFEST_SQL = _fill_manifest_sql(f"AND trim(proposal) = '{MAIN_SURVEY_PROPID}'")
+
+NIGHT_FILL_MANIFEST_SQL = _fill_manifest_sql(
+    "AND release_date BETWEEN (SELECT max(release_date) FROM search_all WHERE release_date <= DATE '2023-01-01')"
+    " AND (SELECT max(release_date) FROM search_all WHERE release_date <= DATE '2023-01-01') + INTERVAL 1 DAY"
+)
+
+RELEASE_SUMMARY_SQL = f"""{_WITH_SEARCH}
+SELECT list_sort(list_distinct(list(nite))) AS nites, min(expnum) AS min_expnum, max(expnum) AS max_expnum,
+       count(*) AS n_rows
+FROM search WHERE release_date BETWEEN {_RELEASE_DAY} AND {_RELEASE_DAY} + INTERVAL 1 DAY"""
+
+NIGHT_LOOKUP_SQL = f"""WITH {SQL_REMOTE},
+{SQL_LOG_NIGHTS}
+SELECT r.expnum, l.date, l.nite, l.date IS NOT NULL AS found,
+       l.nite = CAST(strftime(CASE WHEN l.date = date_trunc('day', l.date) THEN l.date
+                                   ELSE l.date - INTERVAL 12 HOUR END, '%Y%m%d') AS INTEGER) AS consistent
+FROM (SELECT DISTINCT expnum FROM remote WHERE expnum IS NOT NULL) r LEFT JOIN log_nights l USING (expnum)"""
+
+UNIQUE_MATCH_SQL = f"""WITH {SQL_REMOTE},
+counts AS (SELECT expnum, count(*) AS n, min(md5sum) AS md5 FROM remote WHERE expnum IS NOT NULL GROUP BY expnum)
+SELECT q.expnum,
+       CASE WHEN c.n IS NULL THEN 'missing' WHEN c.n = 1 THEN 'unique' ELSE 'ambiguous' END AS status,
+       CASE WHEN c.n = 1 THEN c.md5 END AS md5sum
+FROM (SELECT DISTINCT CAST(id AS BIGINT) AS expnum FROM observing_log) q LEFT JOIN counts c USING (expnum)"""
+
+RETRIEVAL_MANIFEST_SQL = f"""WITH missing AS ({MISSING_EXPOSURES_SQL}),
+{SQL_REMOTE},
+urls AS (SELECT expnum, min(md5sum) AS md5sum FROM remote WHERE expnum IS NOT NULL GROUP BY expnum)
+SELECT m.expnum, m.nite, {_URL.replace('md5sum', 'u.md5sum')} AS source_url,
+       {_TARGET.replace('nite', 'm.nite').replace('expnum', 'm.expnum')} AS target_path
+FROM missing m LEFT JOIN urls u USING (expnum)"""
+
+ID_LIST_SCAN_SQL = r"""SELECT DISTINCT v AS value, CAST(v AS BIGINT) AS id FROM (
+    SELECT trim(regexp_replace(line, '#.*$', '')) AS v FROM id_lists WHERE list_name = 'blocklist')
+WHERE regexp_matches(v, '^[0-9]+$')"""
+
+LEGACY_INVENTORY_SCAN_SQL = r"""SELECT archive_file,
+       CASE WHEN n BETWEEN 100000 AND 100000000 THEN n END AS expnum,
+       CAST(strftime(start_date, '%Y%m%d') AS INTEGER) AS nite, md5sum, release_date, date_obs, filesize
+FROM (SELECT *, TRY_CAST(regexp_extract(original_file, '(?:^|[/_])([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) AS n
+      FROM legacy_inventory)"""
+
+LEGACY_ARCHIVE_SEARCH_SQL = r"""SELECT archive_file, expnum, nite, date_obs, filter, exposure, release_date, md5sum, filesize
+FROM (
+    SELECT *, CAST(regexp_extract(original_file, 'DECam_([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) AS expnum,
+           CAST(strftime(start_date, '%Y%m%d') AS INTEGER) AS nite
+    FROM legacy_inventory
+    WHERE lower(telescope) = 'ct4m' AND lower(instrument) = 'decam' AND lower(proctype) = 'raw'
+      AND lower(obstype) = 'object' AND start_date >= DATE '2017-01-01'
+      AND release_date BETWEEN DATE '2017-01-01' AND DATE '2022-12-31'
+      AND substr(filter, 1, 1) IN ('u', 'g', 'r', 'i', 'z', 'Y')
+      AND exposure >= 30 AND NOT isnan(exposure)
+      AND regexp_matches(original_file, 'DECam_[0-9]+\.fits(\.fz)?$'))
+WHERE expnum BETWEEN 100000 AND 100000000
+ORDER BY date_obs, expnum, archive_file
+LIMIT 250000"""
