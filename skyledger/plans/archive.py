@@ -169,7 +169,7 @@ SQL_CARD_VALUE = r"""(CASE WHEN starts_with(ltrim(substr({card}, 11)), '''')
 
 def sql_header_value(cards: str, keyword: str) -> str:
     """DuckDB text of the last value card of ``keyword`` in the card list ``cards``, blank as null."""
-    last = f"list_filter({cards}, c -> trim(substr(c, 1, 8)) = '{keyword}' AND substr(c, 9, 2) = '= ')[-1]"
+    last = f"list_filter({cards}, lambda c: trim(substr(c, 1, 8)) = '{keyword}' AND substr(c, 9, 2) = '= ')[-1]"
     return f"nullif(trim({SQL_CARD_VALUE.format(card=last)}), '')"
 
 
