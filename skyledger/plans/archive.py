@@ -281,8 +281,9 @@ exposure_sky AS (
 ),
 exposure_gal AS (
     SELECT *,
+           CASE WHEN radeg IS NOT NULL AND decdeg IS NOT NULL THEN
            degrees(asin(greatest(-1, least(1, sin(radians(decdeg)) * sin(radians(27.12825))
-               + cos(radians(decdeg)) * cos(radians(27.12825)) * cos(radians(radeg - 192.85948)))))) AS glat
+               + cos(radians(decdeg)) * cos(radians(27.12825)) * cos(radians(radeg - 192.85948)))))) END AS glat
     FROM exposure_sky
 ),
 exposures AS (
@@ -292,3 +293,75 @@ exposures AS (
     WHERE rn = 1
 )"""
 )
+
+# Ledger fields parsed from product file paths (``products`` over ``product_files(path)``).
+SQL_PRODUCT_FIELDS = r"""products AS (
+    SELECT path AS file_path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS path,
+           regexp_replace(name, '\.fz$', '') AS filename,
+           CASE WHEN ok AND zp THEN CAST(regexp_extract(name, '^Merg_allZP_D([0-9]{8})', 1) AS BIGINT)
+                WHEN ok THEN CAST(regexp_extract(name, '^D([0-9]{8})_', 1) AS BIGINT) END AS expnum,
+           CASE WHEN ok AND zp THEN -1
+                WHEN ok THEN CAST(regexp_extract(name, '^D[0-9]{8}_[^_]+_([0-9]+)_', 1) AS INTEGER) END AS ccdnum,
+           CASE WHEN ok AND NOT zp THEN regexp_extract(name, '^D[0-9]{8}_([^_]+)_', 1) END AS band,
+           CASE WHEN ok THEN CAST(regexp_extract(name, '_r([0-9]+)p[0-9]+[_.]', 1) AS INTEGER) END AS reqnum,
+           CASE WHEN ok THEN CAST(regexp_extract(name, '_r[0-9]+p([0-9]+)[_.]', 1) AS INTEGER) END AS attnum,
+           CASE WHEN ok AND zp THEN 'allzp' WHEN ok AND ends_with(name, '.psf') THEN 'psfex'
+                WHEN ok THEN regexp_extract(name, '^D[0-9]{8}_[^_]+_[0-9]+_r[0-9]+p[0-9]+_([^.]+)\.', 1) END AS filetype,
+           CASE WHEN ends_with(name, '.fz') THEN '.fz' ELSE '' END AS compression,
+           CASE WHEN NOT ext_ok THEN 'unknown extension'
+                WHEN NOT ok THEN 'name does not follow a product pattern' END AS error
+    FROM (
+        SELECT *, ext_ok AND (zp OR std) AS ok FROM (
+            SELECT path, name,
+                   regexp_matches(name, '\.(fz|fits|csv|psf)$') AS ext_ok,
+                   regexp_matches(name, '^Merg_allZP_D[0-9]{8}_r[0-9]+p[0-9]+\.csv$') AS zp,
+                   regexp_matches(name, '^D[0-9]{8}_[^_]+_[0-9]+_r[0-9]+p[0-9]+_[^.]+\..*$') AS std
+            FROM (SELECT path, regexp_extract(path, '[^/]*$') AS name FROM product_files)))
+)"""
+
+SQL_DONE_JOBS = r"""done_jobs AS (
+    SELECT DISTINCT CAST(trim(jobid) AS BIGINT) AS expnum FROM proc_jobs
+    WHERE status = 'done' AND regexp_matches(trim(jobid), '^[0-9]+$')
+)"""
+
+# The ledger a first registration builds: products of finished jobs in their
+# preferred directories, one row per file name, bands filled from exposures.
+SQL_LEDGER = (
+    r"""pdirs AS (
+    SELECT * FROM (
+        SELECT CAST(regexp_extract(path, '/[0-9]*00/([0-9]+)$', 1) AS BIGINT) AS expnum, path,
+               row_number() OVER (PARTITION BY CAST(regexp_extract(path, '/[0-9]*00/([0-9]+)$', 1) AS BIGINT)
+                                  ORDER BY root_rank, path) AS rn
+        FROM file_listing WHERE is_dir AND tree = 'product' AND regexp_matches(path, '/[0-9]*00/[0-9]+$'))
+    WHERE rn = 1
+),
+"""
+    + SQL_DONE_JOBS
+    + r""",
+product_files AS (
+    SELECT DISTINCT f.path FROM file_listing f
+    JOIN pdirs d ON regexp_extract(f.path, '^(.*)/[^/]*$', 1) = d.path
+    WHERE NOT f.is_dir AND f.tree = 'product' AND d.expnum IN (SELECT expnum FROM done_jobs)
+      AND regexp_matches(regexp_extract(f.path, '[^/]*$'),
+          '^(D[0-9]{8}_.*_immask\.fits\.fz|D[0-9]{8}_.*_fullcat\.fits|D[0-9]{8}_.*_sextractorPSFEX\.psf|Merg_allZP_D[0-9]{8}_.*\.csv)$')
+),
+"""
+    + SQL_PRODUCT_FIELDS
+    + r""",
+registered AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT filename, path, compression, expnum, ccdnum, band, reqnum, attnum, filetype,
+               row_number() OVER (PARTITION BY filename ORDER BY path, compression, expnum, ccdnum, band, reqnum, attnum, filetype) AS rn
+        FROM products WHERE error IS NULL)
+    WHERE rn = 1
+),
+"""
+    + SQL_EXPOSURES
+    + r""",
+ledger AS (
+    SELECT r.filename, r.path, r.compression, r.expnum, r.ccdnum, coalesce(r.band, b.band) AS band, r.reqnum,
+           r.attnum, r.filetype, 'processed' AS status,
+           r.path || '/' || r.filename || r.compression AS filepath
+    FROM registered r LEFT JOIN (SELECT expnum, min(band) AS band FROM exposures GROUP BY expnum) b USING (expnum)
+)"""
+)

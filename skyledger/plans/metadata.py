@@ -16,7 +16,7 @@ from ..functions.sky import dms_to_degrees, galactic, healpix_ring, healpix_ring
 from ..operators import enrich
 from ..operators.ledger import catalog_object_counts as _catalog_object_counts
 from ..sources.sql import sql_scan as _sql_scan
-from .archive import Archive
+from .archive import SQL_EXPOSURES, Archive, sql_header_value
 
 HEALPIX_NSIDE = enrich.HEALPIX_NSIDE
 
@@ -150,3 +150,75 @@ def sql_scan(spark: SparkSession, root: str, query: str = EXPOSURE_DEPTH_SQL) ->
     """Result of caller SQL over the exposure table and the quality table."""
     a = Archive(spark, root)
     return _sql_scan(spark, query, {"exposure": a.exposures, "qa_summary": a.qa})
+
+
+# Reference SQL of the jobs above (see the note in :mod:`skyledger.plans.archive`).
+
+ASSIGN_NIGHT_SQL = r"""SELECT CAST(id AS BIGINT) AS id, date,
+       CAST(strftime(CASE WHEN date = date_trunc('day', date) THEN date ELSE date - INTERVAL 12 HOUR END, '%Y%m%d')
+            AS INTEGER) AS nite
+FROM observing_log"""
+
+SKY_DEGREES_SQL = f"WITH {SQL_EXPOSURES}\nSELECT path, radeg, decdeg FROM exposure_sky"
+
+GALACTIC_COORDS_SQL = f"""WITH {SQL_EXPOSURES}
+SELECT path,
+       CASE WHEN radeg IS NOT NULL AND decdeg IS NOT NULL THEN
+           ((122.93192 - degrees(atan2(cos(radians(decdeg)) * sin(radians(radeg - 192.85948)),
+                sin(radians(decdeg)) * cos(radians(27.12825))
+                - cos(radians(decdeg)) * sin(radians(27.12825)) * cos(radians(radeg - 192.85948))))) % 360 + 360) % 360
+       END AS glon,
+       glat
+FROM exposure_gal"""
+
+ZEROPOINT_SCAN_SQL = r"""SELECT source_file, filename, CAST(expnum AS BIGINT) AS expnum, CAST(ccdnum AS INTEGER) AS ccdnum,
+       CASE WHEN isnan(newzp) THEN NULL ELSE newzp END AS newzp,
+       CASE WHEN isnan(newzprms) THEN NULL ELSE newzprms END AS newzprms,
+       CAST(newzpflag AS INTEGER) AS newzpflag
+FROM zeropoint_rows"""
+
+_ZEROPOINT_ROWS = r"""zp AS (
+    SELECT source_file AS filename, filename AS catalogname, CAST(expnum AS BIGINT) AS expnum,
+           CAST(ccdnum AS INTEGER) AS ccdnum,
+           CAST(CASE WHEN isnan(newzp) THEN NULL ELSE newzp END AS FLOAT) AS mag_zero,
+           CAST(CASE WHEN isnan(newzprms) THEN NULL ELSE newzprms END AS FLOAT) AS sigma_mag_zero,
+           CAST(newzpflag AS INTEGER) AS flag,
+           regexp_extract(filename, '^D[0-9]{8}_([^_]+)_', 1) AS band, 'expCalib' AS source
+    FROM zeropoint_rows
+    WHERE regexp_matches(filename, '\.(fz|fits|csv|psf)$')
+      AND regexp_matches(filename, '^D[0-9]{8}_[^_]+_[0-9]+_r[0-9]+p[0-9]+_[^.]+\..*$')
+      AND expnum = CAST(regexp_extract(filename, '^D([0-9]{8})_', 1) AS BIGINT)
+      AND ccdnum = CAST(regexp_extract(filename, '^D[0-9]{8}_[^_]+_([0-9]+)_', 1) AS INTEGER)
+)"""
+
+ZEROPOINT_CONFORM_SQL = f"WITH {_ZEROPOINT_ROWS}\nSELECT * FROM zp"
+
+EFFECTIVE_ZEROPOINT_SQL = f"""WITH {_ZEROPOINT_ROWS},
+{SQL_EXPOSURES}
+SELECT z.catalogname, z.expnum, z.ccdnum, z.band,
+       CASE WHEN CAST(CAST(e.exptime AS FLOAT) AS DOUBLE) > 0 THEN
+           CAST(z.mag_zero AS DOUBLE) + 2.5 * log10(CAST(CAST(e.exptime AS FLOAT) AS DOUBLE))
+           - (CASE z.band WHEN 'u' THEN 0.436 WHEN 'g' THEN 0.192 WHEN 'r' THEN 0.097 WHEN 'i' THEN 0.071
+                          WHEN 'z' THEN 0.083 WHEN 'Y' THEN 0.067 END)
+             / cos(radians(CAST(CAST(e.zd AS FLOAT) AS DOUBLE)))
+       END AS eff_mag_zero
+FROM zp z JOIN exposures e USING (expnum)"""
+
+CATALOG_OBJECT_COUNTS_SQL = r"""WITH counts AS (
+    SELECT catalog, count(*) AS n_objects,
+           count(*) FILTER (WHERE coalesce(len(flux_aper) <> 12 OR len(fluxerr_aper) <> 12, true)) AS n_bad
+    FROM catalog_objects GROUP BY catalog
+),
+heads AS (
+    SELECT path AS catalog,
+           TRY_CAST(""" + sql_header_value("list_filter(cards, lambda c: NOT regexp_matches(c, '^\\s*='))", "EXPNUM") + r""" AS BIGINT) AS expnum
+    FROM catalog_headers
+)
+SELECT c.catalog, h.expnum, c.n_objects, c.n_bad, c.n_bad = 0 AND h.catalog IS NOT NULL AS loadable
+FROM counts c LEFT JOIN heads h USING (catalog)"""
+
+SQL_SCAN_SQL = f"""WITH {SQL_EXPOSURES}
+SELECT e.band, count(*) AS n_exposures, avg(q.t_eff) AS mean_t_eff, avg(q.fwhm) AS mean_fwhm
+FROM exposures e JOIN qa_summary q ON q.expnum = e.expnum
+WHERE q.t_eff IS NOT NULL
+GROUP BY e.band"""
