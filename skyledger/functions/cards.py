@@ -40,13 +40,28 @@ def card_value(card: Column) -> Column:
     return F.when(lead.startswith("'"), quoted).otherwise(number)
 
 
+def _parsed_cards(cards: Column) -> Column:
+    """Each card as ``(k, v, eq, blank_eq)``: keyword, value text, value indicator, blank keyword with ``=``.
+
+    Parsing every card once up front keeps the fold below to cheap field
+    lookups.
+    """
+    return F.transform(
+        cards,
+        lambda c: F.struct(
+            card_keyword(c).alias("k"),
+            card_value(c).alias("v"),
+            (F.substring(c, 9, 2) == "= ").alias("eq"),
+            c.rlike(r"^\s*=").alias("blank_eq"),
+        ),
+    )
+
+
 def _fold_step(acc: Column, card: Column, drop_blank_eq: bool) -> Column:
-    key = card_keyword(card)
-    value = card_value(card)
-    has_value = F.substring(card, 9, 2) == "= "
-    is_value_card = has_value & ~key.isin(*COMMENTARY_KEYWORDS) & (key != "CONTINUE")
+    key, value = card["k"], card["v"]
+    is_value_card = card["eq"] & ~key.isin(*COMMENTARY_KEYWORDS) & (key != "CONTINUE")
     if drop_blank_eq:
-        is_value_card = is_value_card & ~card.rlike(r"^\s*=")
+        is_value_card = is_value_card & ~card["blank_eq"]
     last = F.element_at(acc, -1)
     pending = (F.size(acc) > 0) & F.coalesce(last["v"].endswith("&"), F.lit(False))
     joined = F.concat(F.substring(last["v"], F.lit(1), F.length(last["v"]) - 1), value)
@@ -68,7 +83,7 @@ def _fold_step(acc: Column, card: Column, drop_blank_eq: bool) -> Column:
 def header_entries(cards: Column, drop_blank_eq: bool = False) -> Column:
     """Array of ``(k, v)`` structs, one per keyword; a repeated keyword keeps its last value."""
     start = F.array().cast(_ENTRY)
-    return F.aggregate(cards, start, lambda acc, c: _fold_step(acc, c, drop_blank_eq))
+    return F.aggregate(_parsed_cards(cards), start, lambda acc, c: _fold_step(acc, c, drop_blank_eq))
 
 
 def header_map(cards: Column, path: Column | None = None, drop_blank_eq: bool = False) -> Column:

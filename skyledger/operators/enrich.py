@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.nights import night_of
 from ..functions.paths import base_name, product_columns, strip_fz
-from ..functions.sky import dms_to_degrees, galactic, healpix_ring, hours_to_degrees
+from ..functions.sky import dms_to_degrees, hours_to_degrees, with_galactic, with_healpix_ring
 from ..schemas import EXPOSURE, IMAGE, OBJECTS, ZEROPOINT, TableSpec
 from ..sources.archive import ScanResult
 
@@ -102,7 +102,8 @@ def exposure_enrich(headers: DataFrame) -> DataFrame:
         dms_to_degrees(_text(header_value(h, "DEC"))).alias("_decdeg"),
         _text(header_value(h, "DATE-OBS")).try_cast("timestamp_ntz").alias("_date_obs"),
     )
-    glon, glat = galactic(F.col("_radeg"), F.col("_decdeg"))
+    staged = with_healpix_ring(staged, HEALPIX_NSIDE, "_radeg", "_decdeg", "_hpix")
+    staged = with_galactic(staged, "_radeg", "_decdeg", "_glon", "_glat")
     seqid = _text(header_value(h, "SEQID"))
     computed = {
         "expnum": _typed(header_value(h, "EXPNUM"), "bigint"),
@@ -114,9 +115,9 @@ def exposure_enrich(headers: DataFrame) -> DataFrame:
         "tdecdeg": dms_to_degrees(_text(header_value(h, "TELDEC"))),
         "band": filter_band(header_value(h, "FILTER")),
         "field": F.substring(F.split(seqid, r"\s+").getItem(0), 1, 30),
-        "hpix": healpix_ring(HEALPIX_NSIDE, F.col("_radeg"), F.col("_decdeg")),
-        "glon": glon,
-        "glat": glat,
+        "hpix": F.col("_hpix"),
+        "glon": F.col("_glon"),
+        "glat": F.col("_glat"),
         "filetype": F.lit("raw"),
         "filepath": header_value(h, "FILEPATH"),
         "filename": header_value(h, "FILENAME"),

@@ -70,7 +70,7 @@ class Archive:
     # Raw exposures.
     @property
     def raw_header_scan(self):
-        return headers.exposure_header_scan(self.table("raw_headers").dropDuplicates(["path", "cards", "read_error"]))
+        return headers.exposure_header_scan(self.table("raw_headers"))
 
     @property
     def exposures_by_path(self) -> DataFrame:

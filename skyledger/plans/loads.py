@@ -63,8 +63,8 @@ def _read_headers(raw_headers: DataFrame, work: DataFrame, path_col: str) -> tup
     twice with the same result counts once.
     """
     paths = work.select(F.col(path_col).alias("path")).distinct()
-    picked = raw_headers.join(paths, "path", "left_semi").dropDuplicates(["path", "cards", "read_error"])
-    scan = headers.parse_headers(picked)
+    picked = raw_headers.join(paths, "path", "left_semi")
+    scan = headers.parse_headers(picked, one_per_path=True)
     missing = paths.join(picked.select("path"), "path", "left_anti").select(
         "path", F.lit("no header row for the file").alias("reason")
     )

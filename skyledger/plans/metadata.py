@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.nights import assign_night_column
-from ..functions.sky import dms_to_degrees, galactic, healpix_ring, healpix_ring_centre, hours_to_degrees
+from ..functions.sky import (
+    dms_to_degrees,
+    hours_to_degrees,
+    with_galactic,
+    with_healpix_ring,
+    with_healpix_ring_centre,
+)
 from ..operators import enrich
 from ..operators.ledger import catalog_object_counts as _catalog_object_counts
 from ..sources.sql import sql_scan as _sql_scan
@@ -101,22 +107,23 @@ def sky_degrees(spark: SparkSession, root: str) -> DataFrame:
 
 def galactic_coords(spark: SparkSession, root: str) -> DataFrame:
     """Galactic longitude and latitude of each raw header's pointing."""
-    sky = _sky(Archive(spark, root))
-    glon, glat = galactic(F.col("radeg"), F.col("decdeg"))
-    return sky.select("path", glon.alias("glon"), glat.alias("glat"))
+    sky = with_galactic(_sky(Archive(spark, root)), "radeg", "decdeg")
+    return sky.select("path", "glon", "glat")
 
 
 def healpix_index(spark: SparkSession, root: str, nside: int = HEALPIX_NSIDE) -> DataFrame:
     """HEALPix RING pixel of each raw header's pointing (-1 without one)."""
-    sky = _sky(Archive(spark, root))
-    return sky.select("path", healpix_ring(nside, F.col("radeg"), F.col("decdeg")).alias("hpix"))
+    sky = with_healpix_ring(_sky(Archive(spark, root)), nside, "radeg", "decdeg")
+    return sky.select("path", "hpix")
 
 
 def healpix_centres(spark: SparkSession, root: str, nside: int = HEALPIX_NSIDE) -> DataFrame:
     """Centre of every RING pixel that holds an exposure pointing."""
-    pixels = healpix_index(spark, root, nside).where(F.col("hpix") >= 0).select("hpix").distinct()
-    lon, lat = healpix_ring_centre(nside, F.col("hpix"))
-    return pixels.select("hpix", lon.alias("lon"), lat.alias("lat"))
+    # Keep pointings before computing pixels: a filter on the pixel would be
+    # pushed below its arithmetic and repeat it.
+    sky = _sky(Archive(spark, root)).where(F.col("radeg").isNotNull() & F.col("decdeg").isNotNull())
+    pixels = with_healpix_ring(sky, nside, "radeg", "decdeg").select("hpix").distinct()
+    return with_healpix_ring_centre(pixels, nside, "hpix")
 
 
 def assign_night(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:

@@ -29,23 +29,36 @@ def parse_headers(
     cards_col: str = "cards",
     error_col: str | None = "read_error",
     drop_blank_eq: bool = False,
+    one_per_path: bool = False,
 ) -> ScanResult:
-    """``(path, header)`` for rows with cards; the others to ``errors`` with their reason."""
+    """``(path, header)`` for rows with cards; the others to ``errors`` with their reason.
+
+    With ``one_per_path`` a file read several times gives one row: the
+    header is parsed inside a ``groupBy(path)`` aggregate (partially, before
+    the shuffle). Besides collapsing repeated reads, this makes the parsed map
+    an aggregate output, so filters on header values are applied to the
+    parsed map instead of being pushed below it and parsing every header again.
+    """
     has_col = bool(error_col) and error_col in df.columns
     has_error = F.col(error_col).isNotNull() if has_col else F.lit(False)
     readable = F.col(cards_col).isNotNull() & ~has_error
-    rows = df.where(readable).select(
-        F.col(path_col).alias("path"),
-        header_map(F.col(cards_col), F.col(path_col), drop_blank_eq).alias("header"),
-    )
+    header = header_map(F.col(cards_col), F.col(path_col), drop_blank_eq)
+    if one_per_path:
+        rows = (
+            df.where(readable)
+            .groupBy(F.col(path_col).alias("path"))
+            .agg(F.max_by(header, F.col(cards_col)).alias("header"))
+        )
+    else:
+        rows = df.where(readable).select(F.col(path_col).alias("path"), header.alias("header"))
     reason = F.coalesce(F.col(error_col), F.lit("no header cards")) if has_col else F.lit("no header cards")
     errors = df.where(~readable).select(F.col(path_col).alias("path"), reason.alias("error"))
     return ScanResult(rows, errors)
 
 
 def exposure_header_scan(raw_headers: DataFrame) -> ScanResult:
-    """Primary headers of raw exposure files."""
-    return parse_headers(raw_headers)
+    """Primary headers of raw exposure files, one per file however often it was read."""
+    return parse_headers(raw_headers, one_per_path=True)
 
 
 def image_header_scan(image_headers: DataFrame) -> ScanResult:
