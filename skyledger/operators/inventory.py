@@ -52,13 +52,35 @@ def raw_exposure_files(listing: DataFrame, tree: str = "raw") -> DataFrame:
     directory) and ``in_src``. Repeated listing rows are collapsed.
     """
     cols = raw_exposure_columns(F.col("path"))
-    files = files_of_tree(listing, tree).select(
+    files = files_of_tree(listing, tree).where(F.col("path").rlike(r"/DECam_\d+\.fits(\.fz)?$"))
+    files = latest_state(files).select(
         "path", "length", "is_link", "target_exists", "root_rank",
         base_name(F.col("path")).alias("name"),
         *[v.alias(k) for k, v in cols.items()],
     )
-    files = files.where(F.col("expnum").isNotNull() & F.col("nite").isNotNull())
-    return files.dropDuplicates(["path"])
+    return files.where(F.col("expnum").isNotNull() & F.col("nite").isNotNull())
+
+
+def latest_state(files: DataFrame) -> DataFrame:
+    """One row per path: its most recent listing observation.
+
+    Listing runs overlap and a file can change between them, so a path may be
+    listed with different sizes. The latest ``modified`` wins; on a tie a
+    known size beats an unknown one, then the larger size. ``max_by`` in a
+    ``groupBy`` combines map-side, so a path listed very often never sits
+    whole in one task.
+    """
+    order = F.struct(
+        F.col("modified"),
+        F.coalesce(F.col("length"), F.lit(-1)),
+        ~F.col("is_link"),
+        F.col("target_exists"),
+        -F.col("root_rank"),
+        F.col("tree"),
+    )
+    cols = [c for c in files.columns if c != "path"]
+    best = files.groupBy("path").agg(F.max_by(F.struct(*cols), order).alias("_s"))
+    return best.select("path", "_s.*")
 
 
 def night_inventory(listing: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def sql_header_value(cards: str, keyword: str) -> str:
 
 
 SQL_RAW_FILES = r"""raw_files AS (
-    SELECT DISTINCT path, length, is_link, target_exists, root_rank, tree,
+    SELECT path, length, is_link, target_exists, root_rank, tree,
            CAST(regexp_extract(path, '/DECam_([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) AS expnum,
            CAST(regexp_extract(path, '/([0-9]{8})/(src/)?[^/]+$', 1) AS INTEGER) AS nite,
            regexp_matches(path, '/src/[^/]+$') AS in_src,
@@ -183,6 +183,8 @@ SQL_RAW_FILES = r"""raw_files AS (
     WHERE NOT is_dir
       AND regexp_matches(path, '/[0-9]{8}/(src/)?DECam_[0-9]+\.fits(\.fz)?$')
       AND CAST(regexp_extract(path, '/DECam_([0-9]+)\.fits(\.fz)?$', 1) AS BIGINT) BETWEEN 100000 AND 100000000
+    QUALIFY row_number() OVER (PARTITION BY path, tree ORDER BY modified DESC, coalesce(length, -1) DESC,
+                                  is_link, target_exists DESC, root_rank, tree) = 1
 )"""
 
 SQL_LOG_NIGHTS = r"""log_nights AS (
@@ -240,7 +242,10 @@ SQL_RAW_KEYS = r"""raw_keys AS (
 # from the readable raw header of the smallest path.
 SQL_EXPOSURES = (
     r"""headers AS (
-    SELECT DISTINCT path, cards FROM raw_headers WHERE cards IS NOT NULL AND read_error IS NULL
+    SELECT path, cards FROM (
+        SELECT path, cards, row_number() OVER (PARTITION BY path ORDER BY cards DESC) AS rn
+        FROM raw_headers WHERE cards IS NOT NULL AND read_error IS NULL)
+    WHERE rn = 1
 ),
 exposure_rows AS (
     SELECT path,

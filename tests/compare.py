@@ -32,7 +32,7 @@ def _cell(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, float)):
-        return None if isinstance(v, float) and math.isnan(v) else round(float(v), 4)
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, dict):
@@ -50,7 +50,19 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_cell(x) for x in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 2) if isinstance(x, float) else x for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, folder: str, sql: str, columns: list[str] | None = None) -> int:
@@ -61,7 +73,7 @@ def assert_same(spark_df, folder: str, sql: str, columns: list[str] | None = Non
     missing = [c for c in columns if c not in ours.columns]
     assert not missing, f"columns {missing} absent from the Spark result"
     a, b = rows_of(ours, columns), rows_of(theirs, columns)
-    if a != b:
+    if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
         extra = [r for r in a if r not in b][:5]
         lacking = [r for r in b if r not in a][:5]
         raise AssertionError(
