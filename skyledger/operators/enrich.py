@@ -278,11 +278,11 @@ def effective_zeropoint(zeropoints: DataFrame, exposures: DataFrame) -> DataFram
 def one_exposure_per_expnum(exposures: DataFrame) -> DataFrame:
     """The exposure row of the smallest file path for each ``expnum`` (null ``expnum`` dropped).
 
-    ``groupBy`` + ``min(struct)`` aggregates map-side, so duplicated exposures
-    never need a window over a hot key.
+    The choice is a small ``groupBy(expnum)`` over ``(expnum, filepath)``
+    joined back with a semi-join, rather than a minimum over whole rows, so
+    Catalyst still prunes the columns a caller does not use (the header
+    keywords behind them are then never extracted).
     """
-    cols = [c for c in exposures.columns if c not in ("filepath",)]
-    best = exposures.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
-        F.min(F.struct(F.col("filepath"), *[F.col(c) for c in cols if c != "expnum"])).alias("_best")
-    )
-    return best.select("expnum", "_best.*").select(*exposures.columns)
+    keyed = exposures.where(F.col("expnum").isNotNull())
+    first = keyed.groupBy("expnum").agg(F.min("filepath").alias("filepath"))
+    return keyed.join(first, ["expnum", "filepath"], "left_semi").select(*exposures.columns)

@@ -11,7 +11,6 @@ filesystem Spark can write.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,14 @@ from ..schemas import TableSpec
 
 
 class TableStore:
-    """Managed tables kept as Parquet snapshots under one folder."""
+    """Managed tables kept as Parquet snapshots under one folder.
+
+    Snapshot folders are found by listing ``<root>/<name>/`` through the
+    Hadoop file system of the session, so the store works on any file system
+    Spark can write to. A snapshot becomes current only once its write has
+    finished (Spark's ``_SUCCESS`` marker), so a failed rewrite leaves the
+    previous snapshot current.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,14 +37,22 @@ class TableStore:
     def _snapshot(self, name: str, version: int) -> str:
         return f"{self._base(name)}/snapshot={version:06d}"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def version(self, name: str) -> int | None:
         """Current snapshot number of a table, or None when it does not exist."""
-        try:
-            markers = self.spark.read.parquet(f"{self._base(name)}/_versions")
-        except AnalysisException:
+        fs, base = self._fs(self._base(name))
+        if not fs.exists(base):
             return None
-        row = markers.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        done = []
+        for status in fs.listStatus(base):
+            folder = status.getPath().getName()
+            if folder.startswith("snapshot=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                done.append(int(folder.split("=", 1)[1]))
+        return max(done) if done else None
 
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
@@ -52,16 +66,11 @@ class TableStore:
             return self.spark.createDataFrame([], spec.struct)
         return self.spark.read.parquet(self._snapshot(name, v))
 
-    def _mark(self, name: str, version: int) -> None:
-        marker = self.spark.range(1).select(F.lit(version).alias("version"))
-        marker.write.mode("append").parquet(f"{self._base(name)}/_versions")
-
     def create(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the first snapshot (or a new one) of a table."""
+        """Write ``df`` as the next snapshot of a table (the first when absent) and read it back."""
         v = (self.version(name) or 0) + 1
         df.write.mode("errorifexists").parquet(self._snapshot(name, v))
-        self._mark(name, v)
-        return self.read(name)
+        return self.spark.read.parquet(self._snapshot(name, v))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the current snapshot, creating the table when absent."""
@@ -73,11 +82,8 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, layout=None) -> DataFrame:
         """Write ``df`` (usually derived from the current snapshot) as the next snapshot."""
-        v = (self.version(name) or 0) + 1
         out = layout(df) if layout else df
-        out.write.mode("errorifexists").parquet(self._snapshot(name, v))
-        self._mark(name, v)
-        return self.read(name)
+        return self.create(name, out)
 
 
 def _null_empty(c: Column, dtype: str, keep_empty: bool) -> Column:

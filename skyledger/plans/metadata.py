@@ -55,7 +55,10 @@ def zeropoint_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def exposure_enrich(spark: SparkSession, root: str) -> DataFrame:
     """One exposure row per exposure, from the raw header of its smallest path."""
-    return Archive(spark, root).exposures
+    return Archive(spark, root).exposures.select(
+        "expnum", "nite", "date_obs", "band", "field", "radeg", "decdeg", "hpix", "glon", "glat", "exptime",
+        "propid", "filetype",
+    )
 
 
 def image_enrich(spark: SparkSession, root: str) -> DataFrame:
