@@ -3,7 +3,8 @@
 Every operator is a composition of anti/semi/left joins on ``expnum`` and
 ``groupBy`` aggregates. "First row per key" is ``min(struct(...))`` in a
 ``groupBy``, which combines map-side, so a key repeated many times never
-needs a window or a single task. Id lists are fixed in size and broadcast.
+needs a window or a single task. Join strategies are left to adaptive
+execution, which broadcasts a side only when its measured size allows.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def held_expnums(listing: DataFrame) -> DataFrame:
 def missing_exposures(candidates: DataFrame, held: DataFrame, blocked: DataFrame) -> DataFrame:
     """Candidates (one row per ``expnum``) not held locally and not blocked."""
     out = candidates.join(held.select("expnum").distinct(), "expnum", "left_anti")
-    return out.join(F.broadcast(blocked.select("expnum").distinct()), "expnum", "left_anti")
+    return out.join(blocked.select("expnum").distinct(), "expnum", "left_anti")
 
 
 def log_nights(log: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Id lists: exposures never to fetch again, proposals of the survey programs.
 
 The lists are text files with ``#`` comments (whole-line or trailing), blank
-lines and padding. They are small and fixed in size, so they are safe to
-broadcast wherever they filter a larger table.
+lines and padding.
 """
 
 from __future__ import annotations
@@ -50,5 +49,9 @@ def read_id_list_text(spark: SparkSession, path: str, list_name: str) -> DataFra
 
 
 def blocked_ids(lines: DataFrame) -> DataFrame:
-    """Exposure numbers of the block list, one row each, marked for broadcast."""
-    return F.broadcast(id_list_scan(lines, "blocklist").rows.select(F.col("id").alias("expnum")).distinct())
+    """Exposure numbers of the block list, one row each.
+
+    No broadcast hint: adaptive execution broadcasts the list at run time
+    when its measured size is under the threshold, and shuffles otherwise.
+    """
+    return id_list_scan(lines, "blocklist").rows.select(F.col("id").alias("expnum")).distinct()
