@@ -370,3 +370,25 @@ ledger AS (
     FROM registered r LEFT JOIN (SELECT expnum, min(band) AS band FROM exposures GROUP BY expnum) b USING (expnum)
 )"""
 )
+
+
+def sql_healpix_ring(lon: str, lat: str, nside: int) -> str:
+    """DuckDB expression: RING pixel of ``(lon, lat)`` in degrees at ``nside``; -1 for a null position."""
+    n = nside
+    z = f"sin(radians({lat}))"
+    tt = f"((((radians({lon}) % (2 * pi())) + 2 * pi()) % (2 * pi())) / (pi() / 2))"
+    jp_e = f"CAST(floor({n} * (0.5 + {tt}) - {n} * {z} * 0.75) AS BIGINT)"
+    jm_e = f"CAST(floor({n} * (0.5 + {tt}) + {n} * {z} * 0.75) AS BIGINT)"
+    ir_e = f"({n} + 1 + {jp_e} - {jm_e})"
+    ip_e = f"((CAST(floor(({jp_e} + {jm_e} - {n} + (1 - ({ir_e} % 2)) + 1) / 2.0) AS BIGINT) % {4 * n} + {4 * n}) % {4 * n})"
+    equatorial = f"({2 * n * (n - 1)} + {4 * n} * ({ir_e} - 1) + {ip_e})"
+    tp = f"({tt} - floor({tt}))"
+    tmp = f"({n} * sqrt(3 * (1 - abs({z}))))"
+    pir = f"(CAST(floor({tp} * {tmp}) AS BIGINT) + CAST(floor((1 - {tp}) * {tmp}) AS BIGINT) + 1)"
+    pip = f"(CAST(floor({tt} * {pir}) AS BIGINT) % (4 * {pir}))"
+    north = f"(2 * {pir} * ({pir} - 1) + {pip})"
+    south = f"({12 * n * n} - 2 * {pir} * ({pir} + 1) + {pip})"
+    return (
+        f"(CASE WHEN {lon} IS NULL OR {lat} IS NULL THEN -1 WHEN abs({z}) <= 2.0 / 3 THEN {equatorial} "
+        f"WHEN {z} > 0 THEN {north} ELSE {south} END)"
+    )

@@ -22,7 +22,7 @@ from ..functions.sky import (
 from ..operators import enrich
 from ..operators.ledger import catalog_object_counts as _catalog_object_counts
 from ..sources.sql import sql_scan as _sql_scan
-from .archive import SQL_EXPOSURES, Archive, sql_header_value
+from .archive import SQL_EXPOSURES, Archive, sql_header_value, sql_healpix_ring
 
 HEALPIX_NSIDE = enrich.HEALPIX_NSIDE
 
@@ -63,7 +63,10 @@ def exposure_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def image_enrich(spark: SparkSession, root: str) -> DataFrame:
     """One image row per readable ``SCI`` header."""
-    return enrich.image_enrich(Archive(spark, root).image_headers.rows)
+    return enrich.image_enrich(Archive(spark, root).image_headers.rows).select(
+        "filename", "expnum", "ccdnum", "ccdname", "band", "airmass", "naxis1", "naxis2", "ra_cent", "dec_cent",
+        "filetype",
+    )
 
 
 def zeropoint_conform(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +81,10 @@ def zeropoint_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def object_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Object table rows of every catalog whose detections all carry twelve apertures."""
-    return enrich.object_flatten(Archive(spark, root).object_scan.rows).rows
+    return enrich.object_flatten(Archive(spark, root).object_scan.rows).rows.select(
+        "filename", "object_number", "expnum", "ccdnum", "nite", "band", "reqnum", "attnum", "ra", "dec",
+        "flux_aper_1", "flux_aper_12", "fluxerr_aper_1",
+    )
 
 
 def failed_catalogs(spark: SparkSession, root: str) -> DataFrame:
@@ -232,3 +238,99 @@ SELECT e.band, count(*) AS n_exposures, avg(q.t_eff) AS mean_t_eff, avg(q.fwhm)
 FROM exposures e JOIN qa_summary q ON q.expnum = e.expnum
 WHERE q.t_eff IS NOT NULL
 GROUP BY e.band"""
+
+HEALPIX_INDEX_SQL = f"""WITH {SQL_EXPOSURES}
+SELECT path, {sql_healpix_ring('radeg', 'decdeg', HEALPIX_NSIDE)} AS hpix FROM exposure_sky"""
+
+EXPOSURE_ENRICH_SQL = f"""WITH {SQL_EXPOSURES}
+SELECT expnum,
+       CAST(strftime(CASE WHEN date_obs = date_trunc('day', date_obs) THEN date_obs
+                          ELSE date_obs - INTERVAL 12 HOUR END, '%Y%m%d') AS INTEGER) AS nite,
+       date_obs, band,
+       substr(nullif(split_part(trim({sql_header_value('cards', 'SEQID')}), ' ', 1), ''), 1, 30) AS field,
+       CAST(radeg AS FLOAT) AS radeg, CAST(decdeg AS FLOAT) AS decdeg,
+       {sql_healpix_ring('radeg', 'decdeg', HEALPIX_NSIDE)} AS hpix,
+       CAST(CASE WHEN radeg IS NOT NULL AND decdeg IS NOT NULL THEN
+           ((122.93192 - degrees(atan2(cos(radians(decdeg)) * sin(radians(radeg - 192.85948)),
+                sin(radians(decdeg)) * cos(radians(27.12825))
+                - cos(radians(decdeg)) * sin(radians(27.12825)) * cos(radians(radeg - 192.85948))))) % 360 + 360) % 360
+       END AS FLOAT) AS glon,
+       CAST(glat AS FLOAT) AS glat, CAST(exptime AS FLOAT) AS exptime, propid, 'raw' AS filetype
+FROM exposures e JOIN headers h USING (path)"""
+
+# Detections of catalogs whose every detection carries twelve apertures, with
+# their header's keys (cards starting with a blank keyword and '=' dropped).
+SQL_OBJECT_ROWS = (
+    r"""cat_heads AS (
+    SELECT path AS catalog, list_filter(cards, lambda c: NOT regexp_matches(c, '^\s*=')) AS cards FROM catalog_headers
+),
+cat_ok AS (
+    SELECT catalog FROM catalog_objects GROUP BY catalog
+    HAVING bool_and(coalesce(len(flux_aper) = 12 AND len(fluxerr_aper) = 12, false))
+),
+object_rows AS (
+    SELECT regexp_extract(o.catalog, '[^/]*$') AS filename, o.number AS object_number,
+           TRY_CAST(nullif(trim("""
+    + sql_header_value("h.cards", "EXPNUM")
+    + r"""), '') AS BIGINT) AS expnum,
+           TRY_CAST(nullif(trim("""
+    + sql_header_value("h.cards", "CCDNUM")
+    + r"""), '') AS INTEGER) AS ccdnum,
+           TRY_CAST(nullif(trim("""
+    + sql_header_value("h.cards", "NITE")
+    + r"""), '') AS INTEGER) AS nite,
+           nullif(trim("""
+    + sql_header_value("h.cards", "BAND")
+    + r"""), '') AS band,
+           TRY_CAST(regexp_extract(o.catalog, '_r([0-9]+)p[0-9]+_[^/]*$', 1) AS INTEGER) AS reqnum,
+           TRY_CAST(regexp_extract(o.catalog, '_r[0-9]+p([0-9]+)_[^/]*$', 1) AS INTEGER) AS attnum,
+           CASE WHEN isnan(o.alphawin_j2000) THEN NULL ELSE o.alphawin_j2000 END AS ra,
+           CASE WHEN isnan(o.deltawin_j2000) THEN NULL ELSE o.deltawin_j2000 END AS dec,
+           CASE WHEN isnan(o.flux_aper[1]) THEN NULL ELSE o.flux_aper[1] END AS flux_aper_1,
+           CASE WHEN isnan(o.flux_aper[12]) THEN NULL ELSE o.flux_aper[12] END AS flux_aper_12,
+           CASE WHEN isnan(o.fluxerr_aper[1]) THEN NULL ELSE o.fluxerr_aper[1] END AS fluxerr_aper_1,
+           o.catalog
+    FROM catalog_objects o JOIN cat_heads h USING (catalog)
+    WHERE o.catalog IN (SELECT catalog FROM cat_ok)
+)"""
+)
+
+OBJECT_FLATTEN_SQL = f"""WITH {SQL_OBJECT_ROWS}
+SELECT filename, object_number, expnum, ccdnum, nite, band, reqnum, attnum, ra, dec, flux_aper_1, flux_aper_12,
+       fluxerr_aper_1
+FROM object_rows"""
+
+SQL_IMAGE_ROWS = (
+    r"""image_rows AS (
+    SELECT path, regexp_replace(regexp_extract(path, '[^/]*$'), '\.fz$', '') AS filename,
+           TRY_CAST("""
+    + sql_header_value("cards", "EXPNUM")
+    + r""" AS BIGINT) AS expnum,
+           TRY_CAST("""
+    + sql_header_value("cards", "CCDNUM")
+    + r""" AS SMALLINT) AS ccdnum,
+           """
+    + sql_header_value("cards", "DETPOS")
+    + r""" AS ccdname,
+           """
+    + sql_header_value("cards", "BAND")
+    + r""" AS band,
+           CAST(coalesce(TRY_CAST("""
+    + sql_header_value("cards", "AIRMASS")
+    + r""" AS DOUBLE), 1 / cos(radians(TRY_CAST("""
+    + sql_header_value("cards", "ZD")
+    + r""" AS DOUBLE)))) AS FLOAT) AS airmass,
+           2048 AS naxis1, 4096 AS naxis2,
+           TRY_CAST("""
+    + sql_header_value("cards", "RA_CENT")
+    + r""" AS DOUBLE) AS ra_cent,
+           TRY_CAST("""
+    + sql_header_value("cards", "DEC_CENT")
+    + r""" AS DOUBLE) AS dec_cent,
+           'immask' AS filetype
+    FROM image_headers WHERE cards IS NOT NULL AND read_error IS NULL
+)"""
+)
+
+IMAGE_ENRICH_SQL = f"""WITH {SQL_IMAGE_ROWS}
+SELECT filename, expnum, ccdnum, ccdname, band, airmass, naxis1, naxis2, ra_cent, dec_cent, filetype FROM image_rows"""
