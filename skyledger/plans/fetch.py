@@ -278,3 +278,5 @@ FROM (
 WHERE expnum BETWEEN 100000 AND 100000000
 ORDER BY date_obs, expnum, archive_file
 LIMIT 250000"""
+
+INVENTORY_EXPORT_SQL = REMOTE_INVENTORY_SCAN_SQL

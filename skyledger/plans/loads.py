@@ -30,7 +30,10 @@ from ..session import scratch_folder
 from ..sources import headers
 from ..sources.catalogs import object_catalog_scan
 from ..sources.zeropoints import zeropoint_scan
-from .archive import Archive
+from .archive import SQL_EXPOSURES, SQL_LEDGER, SQL_LOG_NIGHTS, SQL_RAW_FILES, Archive
+from .metadata import SQL_IMAGE_ROWS, SQL_OBJECT_ROWS
+from .metadata import ZEROPOINT_ROWS_SQL_FRAGMENT
+from .tags import TAG_SCIENCE_CUT_SQL
 
 
 class LoadResult(NamedTuple):
@@ -343,3 +346,46 @@ def run_load_tag(spark: SparkSession, root: str, rule: str = TAG_NAME) -> DataFr
     store = _store(spark, "load-tag")
     result = load_tag(store, rule, TAG_CREATED_BY, TAG_CREATED_DATE, a.exposures, a.qa, rule=rule)
     return result.appended.select(*PROCTAG.names)
+
+
+# Reference SQL of the jobs above, each run into an empty store (see the note
+# in :mod:`skyledger.plans.archive`).
+
+LOAD_EXPOSURES_SQL = f"""WITH {SQL_RAW_FILES},
+{SQL_LOG_NIGHTS},
+chosen AS (
+    SELECT r.expnum AS file_expnum, r.path FROM raw_files r JOIN log_nights l ON l.expnum = r.expnum AND l.nite = r.nite
+    WHERE r.tree = 'raw' AND coalesce(r.length > 0, false) AND NOT (r.is_link AND NOT r.target_exists)
+    QUALIFY row_number() OVER (PARTITION BY r.expnum ORDER BY r.root_rank, r.in_src, r.path) = 1
+),
+{SQL_EXPOSURES},
+batch AS (
+    SELECT e.expnum,
+           CAST(strftime(CASE WHEN date_obs = date_trunc('day', date_obs) THEN date_obs
+                              ELSE date_obs - INTERVAL 12 HOUR END, '%Y%m%d') AS INTEGER) AS nite,
+           date_obs, band, CAST(exptime AS FLOAT) AS exptime, CAST(radeg AS FLOAT) AS radeg,
+           CAST(decdeg AS FLOAT) AS decdeg, propid, e.path AS filepath,
+           regexp_replace(regexp_extract(e.path, '[^/]*$'), '\\.fz$', '') AS filename
+    FROM exposure_gal e JOIN chosen c ON c.path = e.path
+)
+SELECT * FROM batch
+WHERE expnum IS NOT NULL AND expnum IN (SELECT expnum FROM batch GROUP BY expnum HAVING count(*) = 1)
+  AND coalesce(length(propid) <= 20, true) AND length(filepath) <= 80 AND length(filename) <= 50"""
+
+LOAD_IMAGES_SQL = f"""WITH {SQL_LEDGER},
+{SQL_IMAGE_ROWS}
+SELECT i.filename, i.expnum, i.ccdnum, i.ccdname, i.band, i.airmass, i.ra_cent, i.dec_cent, i.filetype
+FROM image_rows i JOIN ledger l ON l.filepath = i.path AND l.filetype = 'immask'"""
+
+LOAD_ZEROPOINTS_SQL = f"""WITH {SQL_LEDGER},
+{ZEROPOINT_ROWS_SQL_FRAGMENT}
+SELECT * FROM zp WHERE filename IN (SELECT filename FROM ledger WHERE filetype = 'allzp')"""
+
+LOAD_OBJECTS_SQL = f"""WITH {SQL_LEDGER},
+{SQL_OBJECT_ROWS}
+SELECT filename, object_number, expnum, ccdnum, nite, band, ra, dec, flux_aper_1, flux_aper_12
+FROM object_rows WHERE catalog IN (SELECT filepath FROM ledger WHERE filetype = 'fullcat')"""
+
+LOAD_TAG_SQL = f"""WITH tagged AS ({TAG_SCIENCE_CUT_SQL})
+SELECT expnum, 'science_cut' AS tag, TIMESTAMP '2023-01-01 00:00:00' AS created_date, 'skyledger' AS created_by
+FROM tagged"""

@@ -193,7 +193,7 @@ ZEROPOINT_SCAN_SQL = r"""SELECT source_file, filename, CAST(expnum AS BIGINT) AS
        CAST(newzpflag AS INTEGER) AS newzpflag
 FROM zeropoint_rows"""
 
-_ZEROPOINT_ROWS = r"""zp AS (
+ZEROPOINT_ROWS_SQL_FRAGMENT = r"""zp AS (
     SELECT source_file AS filename, filename AS catalogname, CAST(expnum AS BIGINT) AS expnum,
            CAST(ccdnum AS INTEGER) AS ccdnum,
            CAST(CASE WHEN isnan(newzp) THEN NULL ELSE newzp END AS FLOAT) AS mag_zero,
@@ -207,9 +207,9 @@ _ZEROPOINT_ROWS = r"""zp AS (
       AND ccdnum = CAST(regexp_extract(filename, '^D[0-9]{8}_[^_]+_([0-9]+)_', 1) AS INTEGER)
 )"""
 
-ZEROPOINT_CONFORM_SQL = f"WITH {_ZEROPOINT_ROWS}\nSELECT * FROM zp"
+ZEROPOINT_CONFORM_SQL = f"WITH {ZEROPOINT_ROWS_SQL_FRAGMENT}\nSELECT * FROM zp"
 
-EFFECTIVE_ZEROPOINT_SQL = f"""WITH {_ZEROPOINT_ROWS},
+EFFECTIVE_ZEROPOINT_SQL = f"""WITH {ZEROPOINT_ROWS_SQL_FRAGMENT},
 {SQL_EXPOSURES}
 SELECT z.catalogname, z.expnum, z.ccdnum, z.band,
        CASE WHEN CAST(CAST(e.exptime AS FLOAT) AS DOUBLE) > 0 THEN
