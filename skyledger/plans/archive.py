@@ -392,3 +392,58 @@ def sql_healpix_ring(lon: str, lat: str, nside: int) -> str:
         f"(CASE WHEN {lon} IS NULL OR {lat} IS NULL THEN -1 WHEN abs({z}) <= 2.0 / 3 THEN {equatorial} "
         f"WHEN {z} > 0 THEN {north} ELSE {south} END)"
     )
+
+
+def sql_header_maps(heads: str, drop_blank_eq: bool = False, with_path: bool = True) -> str:
+    """DuckDB CTEs ending in ``header_maps(path, header)`` over ``heads(path, cards)``.
+
+    Cards are unnested with their position; a CONTINUE card extends the value
+    card before it while every piece so far ends with ``&``; a repeated
+    keyword keeps its last value.
+    """
+    blank = "AND NOT regexp_matches(c, '^\\s*=')" if drop_blank_eq else ""
+    extra = (
+        "UNION ALL SELECT path, 'FILEPATH', path, 1000000000 FROM header_paths "
+        "UNION ALL SELECT path, 'FILENAME', regexp_replace(regexp_extract(path, '[^/]*$'), '\\.fz$', ''), 1000000001 "
+        "FROM header_paths"
+        if with_path
+        else ""
+    )
+    return f"""header_paths AS (SELECT DISTINCT path FROM {heads}),
+card_rows AS (SELECT path, unnest(cards) AS c, generate_subscripts(cards, 1) AS i FROM {heads}),
+card_parts AS (
+    SELECT path, i, trim(substr(c, 1, 8)) AS k, {SQL_CARD_VALUE.format(card='c')} AS v,
+           substr(c, 9, 2) = '= ' AND trim(substr(c, 1, 8)) NOT IN ('COMMENT', 'HISTORY', '', 'END', 'CONTINUE') {blank}
+               AS is_value,
+           trim(substr(c, 1, 8)) = 'CONTINUE' AS is_cont
+    FROM card_rows
+),
+card_groups AS (
+    SELECT *, sum(CASE WHEN is_value THEN 1 ELSE 0 END) OVER (PARTITION BY path ORDER BY i) AS g
+    FROM card_parts WHERE is_value OR is_cont
+),
+card_chain AS (
+    SELECT *, coalesce(bool_and(ends_with(v, '&')) OVER (PARTITION BY path, g ORDER BY i
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS included
+    FROM card_groups WHERE g > 0
+),
+card_pieces AS (
+    SELECT *, lead(included) OVER (PARTITION BY path, g ORDER BY i) AS next_included
+    FROM card_chain WHERE included
+),
+card_values AS (
+    SELECT path, g, first(k ORDER BY i) AS k, min(i) AS i,
+           string_agg(CASE WHEN coalesce(next_included, false) THEN v[1:-2] ELSE v END, '' ORDER BY i) AS v
+    FROM card_pieces GROUP BY path, g
+),
+card_entries AS (
+    SELECT path, k, v, i FROM card_values
+    WHERE NOT (k IN ('FILEPATH', 'FILENAME') AND {str(with_path).upper()})
+    {extra}
+),
+header_maps AS (
+    SELECT p.path, coalesce(m.header, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS header FROM header_paths p LEFT JOIN (
+        SELECT path, map_from_entries(list({{'k': k, 'v': v}} ORDER BY i)) AS header FROM (
+            SELECT * FROM card_entries QUALIFY row_number() OVER (PARTITION BY path, k ORDER BY i DESC) = 1)
+        GROUP BY path) m USING (path)
+)"""

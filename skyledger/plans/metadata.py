@@ -22,7 +22,7 @@ from ..functions.sky import (
 from ..operators import enrich
 from ..operators.ledger import catalog_object_counts as _catalog_object_counts
 from ..sources.sql import sql_scan as _sql_scan
-from .archive import SQL_EXPOSURES, Archive, sql_header_value, sql_healpix_ring
+from .archive import SQL_EXPOSURES, Archive, sql_header_maps, sql_header_value, sql_healpix_ring
 
 HEALPIX_NSIDE = enrich.HEALPIX_NSIDE
 
@@ -334,3 +334,16 @@ SQL_IMAGE_ROWS = (
 
 IMAGE_ENRICH_SQL = f"""WITH {SQL_IMAGE_ROWS}
 SELECT filename, expnum, ccdnum, ccdname, band, airmass, naxis1, naxis2, ra_cent, dec_cent, filetype FROM image_rows"""
+
+EXPOSURE_HEADER_SCAN_SQL = f"""WITH {SQL_EXPOSURES},
+{sql_header_maps('headers')}
+SELECT path, header FROM header_maps"""
+
+IMAGE_HEADER_SCAN_SQL = f"""WITH heads AS (SELECT path, cards FROM image_headers WHERE cards IS NOT NULL AND read_error IS NULL),
+{sql_header_maps('heads')}
+SELECT path, header FROM header_maps"""
+
+OBJECT_CATALOG_SCAN_SQL = f"""WITH heads AS (SELECT path, cards FROM catalog_headers),
+{sql_header_maps('heads', drop_blank_eq=True, with_path=False)}
+SELECT o.catalog, o.number, o.alphawin_j2000, o.deltawin_j2000, o.flux_aper, o.fluxerr_aper, h.header
+FROM catalog_objects o JOIN header_maps h ON h.path = o.catalog"""

@@ -94,11 +94,11 @@ def ingest_exposures(
         touched = raw_exposure_files(batch, "raw").select("expnum").distinct()
         if store.exists(EXPOSURE.name):
             chosen = reconcile.choose_local_copies(seen, log, touched)
-            current = store.read(EXPOSURE.name, EXPOSURE).select("expnum", "filepath")
-            changed = chosen.join(current, "expnum").where(F.col("filepath") != F.col("path")).select("expnum")
-            changed = store.create("_changed", changed)
+            current = store.read(EXPOSURE.name, EXPOSURE)
+            changed = chosen.join(current.select("expnum", "filepath"), "expnum")
+            changed = changed.where(F.col("filepath") != F.col("path")).select("expnum")
             if not changed.isEmpty():
-                loads.load_exposures(store, seen, raw_headers, log, expnums=changed, force=True)
+                store.replace(EXPOSURE.name, loads.tables.delete_by_key(current, changed, "expnum"))
         loads.load_exposures(store, seen, raw_headers, log, expnums=touched)
 
     _run(listing_stream(spark, landing, files_per_batch), checkpoint, handle)
