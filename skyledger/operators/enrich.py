@@ -210,6 +210,9 @@ def catalog_verdicts(scanned: DataFrame) -> DataFrame:
 def object_flatten(scanned: DataFrame) -> ScanResult:
     """Detections with headers to 85-column object rows; a catalog with any bad object fails whole.
 
+    ``scanned`` carries either the whole ``header`` map of each detection's
+    catalog or just the ``hdr_*`` values of :func:`~skyledger.sources.catalogs.objects_with_keys`.
+
     ``errors`` lists failed catalogs. Failure is decided by a per-catalog
     aggregate joined back on the catalog (one row per catalog), rather than
     a window, so a crowded catalog never has to sit in one task.
@@ -217,7 +220,12 @@ def object_flatten(scanned: DataFrame) -> ScanResult:
     verdicts = catalog_verdicts(scanned)
     failed = verdicts.where(F.col("n_bad") > 0)
     good = scanned.join(failed.select("catalog"), "catalog", "left_anti")
-    h = F.col("header")
+    if "header" in scanned.columns:
+        def value_of(keyword: str) -> Column:
+            return header_value(F.col("header"), keyword)
+    else:
+        def value_of(keyword: str) -> Column:
+            return F.col(f"hdr_{keyword.lower()}")
     name = base_name(F.col("catalog"))
     parsed = product_columns(F.col("catalog"))
     computed: dict[str, Column] = {
@@ -225,10 +233,10 @@ def object_flatten(scanned: DataFrame) -> ScanResult:
         "object_number": F.col("number"),
         "ra": F.col("alphawin_j2000"),
         "dec": F.col("deltawin_j2000"),
-        "expnum": _typed(header_value(h, "EXPNUM"), "bigint"),
-        "ccdnum": _typed(header_value(h, "CCDNUM"), "int"),
-        "nite": _typed(header_value(h, "NITE"), "int"),
-        "band": _text(header_value(h, "BAND")),
+        "expnum": _typed(value_of("EXPNUM"), "bigint"),
+        "ccdnum": _typed(value_of("CCDNUM"), "int"),
+        "nite": _typed(value_of("NITE"), "int"),
+        "band": _text(value_of("BAND")),
         "reqnum": parsed["reqnum"],
         "attnum": parsed["attnum"],
     }

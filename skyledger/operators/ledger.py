@@ -145,13 +145,13 @@ def catalog_object_counts(catalog_objects: DataFrame, catalog_headers: DataFrame
     Detections are counted per catalog map-side before anything is joined,
     so the join sees one row per catalog on both sides.
     """
-    from ..sources.catalogs import catalog_header_maps
+    from ..sources.catalogs import catalog_keys
     from .enrich import catalog_verdicts
 
     counts = catalog_verdicts(catalog_objects)
-    headers = catalog_header_maps(catalog_headers).select(
+    headers = catalog_keys(catalog_headers).select(
         "catalog",
-        F.try_element_at("header", F.lit("EXPNUM")).try_cast("bigint").alias("expnum"),
+        F.trim(F.col("hdr_expnum")).try_cast("bigint").alias("expnum"),
         F.lit(True).alias("_has_header"),
     )
     out = counts.join(headers, "catalog", "left")

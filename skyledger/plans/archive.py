@@ -18,7 +18,7 @@ from ..operators.inventory import raw_exposure_files, raw_inventory
 from ..operators.tables import band_backfill
 from ..sources import headers, idlists, inventories
 from ..sources.archive import read_table
-from ..sources.catalogs import object_catalog_scan
+from ..sources.catalogs import object_catalog_scan, objects_with_keys
 from ..sources.zeropoints import zeropoint_scan
 
 # The archive's snapshot date: searches run up to it and releases after it
@@ -149,6 +149,11 @@ class Archive:
     def object_scan(self):
         return object_catalog_scan(self.table("catalog_objects"), self.table("catalog_headers"))
 
+    @property
+    def object_keys(self):
+        """Detections with the four header values object rows need."""
+        return objects_with_keys(self.table("catalog_objects"), self.table("catalog_headers"))
+
     @property
     def raw_files(self) -> DataFrame:
         return raw_exposure_files(self.listing, "raw")

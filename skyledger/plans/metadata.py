@@ -81,7 +81,7 @@ def zeropoint_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def object_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Object table rows of every catalog whose detections all carry twelve apertures."""
-    return enrich.object_flatten(Archive(spark, root).object_scan.rows).rows.select(
+    return enrich.object_flatten(Archive(spark, root).object_keys.rows).rows.select(
         "filename", "object_number", "expnum", "ccdnum", "nite", "band", "reqnum", "attnum", "ra", "dec",
         "flux_aper_1", "flux_aper_12", "fluxerr_aper_1",
     )
@@ -89,7 +89,7 @@ def object_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_catalogs(spark: SparkSession, root: str) -> DataFrame:
     """Catalogs that cannot be flattened, with their object counts and reason."""
-    return enrich.object_flatten(Archive(spark, root).object_scan.rows).errors
+    return enrich.object_flatten(Archive(spark, root).object_keys.rows).errors
 
 
 def effective_zeropoint(spark: SparkSession, root: str) -> DataFrame:

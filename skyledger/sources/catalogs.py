@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cards import header_map
+from ..functions.cards import header_map, keyword_value
 from .archive import ScanResult
 
 # Columns that identify a detection and its position.
@@ -43,3 +43,40 @@ def object_catalog_scan(catalog_objects: DataFrame, catalog_headers: DataFrame)
         .withColumn("error", F.lit("catalog has no header"))
     )
     return ScanResult(rows, errors)
+
+
+# Header keywords an object row takes from its catalog's header.
+CATALOG_KEYWORDS = ("EXPNUM", "CCDNUM", "NITE", "BAND")
+
+
+def catalog_keys(catalog_headers: DataFrame) -> DataFrame:
+    """``(catalog, hdr_expnum, hdr_ccdnum, hdr_nite, hdr_band)``: the header values objects need, as text.
+
+    Each keyword is read from its own cards (the last one wins), without
+    building the whole keyword map.
+    """
+    cards = F.col("cards")
+    return catalog_headers.select(
+        F.col("path").alias("catalog"),
+        *[keyword_value(cards, k).alias(f"hdr_{k.lower()}") for k in CATALOG_KEYWORDS],
+    )
+
+
+def objects_with_keys(catalog_objects: DataFrame, catalog_headers: DataFrame) -> ScanResult:
+    """Detections with their catalog's header values; detections of catalogs without a header to ``errors``.
+
+    The header side is reduced to four short values per catalog before the
+    join, so no detection row carries a whole header. The join is on the
+    catalog; a crowded catalog's partition is split by adaptive execution's
+    skew handling, with the small header side replicated to the pieces.
+    """
+    keys = catalog_keys(catalog_headers).withColumn("_has_header", F.lit(True))
+    joined = catalog_objects.join(keys, "catalog", "left")
+    rows = joined.where(F.col("_has_header").isNotNull()).drop("_has_header")
+    errors = (
+        joined.where(F.col("_has_header").isNull())
+        .groupBy("catalog")
+        .agg(F.count(F.lit(1)).alias("n_objects"))
+        .withColumn("error", F.lit("catalog has no header"))
+    )
+    return ScanResult(rows, errors)
