@@ -24,14 +24,18 @@ DEFAULT_TARGET_ROOT = "/arch/vol03/raw"
 def dedup_exposures(search: DataFrame, order_col: str = "md5sum") -> DataFrame:
     """One row per ``expnum``: the row first by ``order_col``, with ``n_rows`` its row count.
 
-    All columns of the kept row are returned. Null ``expnum`` is dropped.
+    All columns of the kept row are returned, each as ``min_by(column,
+    order_col)``, so Catalyst drops the aggregates (and the scanned columns)
+    a caller does not use. The aggregation is partial before the shuffle.
+    Null ``expnum`` is dropped.
     """
     others = [c for c in search.columns if c not in ("expnum", order_col)]
     best = search.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
-        F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best"),
+        F.min(order_col).alias(order_col),
+        *[F.min_by(c, order_col).alias(c) for c in others],
         F.count(F.lit(1)).alias("n_rows"),
     )
-    return best.select("expnum", "_best.*", "n_rows")
+    return best.select("expnum", order_col, *others, "n_rows")
 
 
 def duplicate_count(deduped: DataFrame) -> DataFrame:
