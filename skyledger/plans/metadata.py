@@ -347,3 +347,25 @@ OBJECT_CATALOG_SCAN_SQL = f"""WITH heads AS (SELECT path, cards FROM catalog_hea
 {sql_header_maps('heads', drop_blank_eq=True, with_path=False)}
 SELECT o.catalog, o.number, o.alphawin_j2000, o.deltawin_j2000, o.flux_aper, o.fluxerr_aper, h.header
 FROM catalog_objects o JOIN header_maps h ON h.path = o.catalog"""
+
+EXPOSURE_HEADER_ERRORS_SQL = r"""SELECT path, coalesce(read_error, 'no header cards') AS error FROM raw_headers
+WHERE cards IS NULL OR read_error IS NOT NULL"""
+
+ZEROPOINT_REJECTS_SQL = r"""SELECT source_file, filename, CAST(expnum AS BIGINT) AS expnum, CAST(ccdnum AS INTEGER) AS ccdnum,
+       CASE WHEN NOT (regexp_matches(filename, '\.(fz|fits|csv|psf)$')
+                      AND (regexp_matches(filename, '^D[0-9]{8}_[^_]+_[0-9]+_r[0-9]+p[0-9]+_[^.]+\..*$')
+                           OR regexp_matches(filename, '^Merg_allZP_D[0-9]{8}_r[0-9]+p[0-9]+\.csv$')))
+                THEN 'catalog name does not parse'
+            WHEN expnum <> CAST(regexp_extract(filename, 'D([0-9]{8})_', 1) AS BIGINT)
+                THEN 'expnum disagrees with the catalog name'
+            WHEN ccdnum <> CASE WHEN starts_with(filename, 'Merg_allZP_') THEN -1
+                                ELSE CAST(regexp_extract(filename, '^D[0-9]{8}_[^_]+_([0-9]+)_', 1) AS INTEGER) END
+                THEN 'ccdnum disagrees with the catalog name' END AS reason
+FROM zeropoint_rows
+WHERE reason IS NOT NULL"""
+
+FAILED_CATALOGS_SQL = r"""SELECT catalog, count(*) AS n_objects,
+       count(*) FILTER (WHERE coalesce(len(flux_aper) <> 12 OR len(fluxerr_aper) <> 12, true)) AS n_bad,
+       'aperture arrays do not hold 12 values' AS error
+FROM catalog_objects WHERE catalog IN (SELECT path FROM catalog_headers)
+GROUP BY catalog HAVING n_bad > 0"""
