@@ -270,7 +270,7 @@ def load_tag(
         .select(
             "expnum",
             F.lit(tag).alias("tag"),
-            F.lit(created_date).cast("timestamp_ntz").alias("created_date"),
+            F.lit(created_date.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_date"),
             F.lit(created_by).alias("created_by"),
         )
         .join(current.select("expnum", "tag"), ["expnum", "tag"], "left_anti")
