@@ -145,18 +145,22 @@ def check_batch(batch: DataFrame, spec: TableSpec, existing: DataFrame | None =
 def conform_and_append(store: TableStore, spec: TableSpec, batch: DataFrame, dry_run: bool = False) -> DataFrame:
     """Append the rows of ``batch`` that fit ``spec`` to its table; write the rest to ``<name>_rejects``.
 
-    The table is created when absent. The checked batch is computed once and
-    written to a staging table, which cuts its lineage; accepted rows are then
+    The table is created when absent. The batch is written once as it comes
+    and again once checked, which cuts its lineage; accepted rows are then
     copied into the table and rejected ones into the rejects table, so the
     work behind the batch never runs twice. Returns the accepted rows as
     written, with ``accepted`` and ``reason`` columns. A dry run writes nothing
     and returns the accepted rows as computed.
     """
     existing = store.read(spec.name, spec) if store.exists(spec.name) else None
-    accepted, rejects = check_batch(batch, spec, existing)
     flags = {"accepted": F.lit(True), "reason": F.lit(None).cast("string")}
     if dry_run:
-        return accepted.withColumns(flags)
+        return check_batch(batch, spec, existing)[0].withColumns(flags)
+    # The checks read the batch in several branches (casts, key repeats, keys
+    # already present); writing it once first keeps the work behind it (header
+    # parsing, say) from running once per branch.
+    batch = store.create(f"_{spec.name}_batch", batch)
+    accepted, rejects = check_batch(batch, spec, existing)
     staged = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects)
     staged = store.create(f"_{spec.name}_staging", staged)
     ok = staged.where(F.col("reason").isNull()).select(*spec.names)
