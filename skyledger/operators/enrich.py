@@ -286,11 +286,13 @@ def effective_zeropoint(zeropoints: DataFrame, exposures: DataFrame) -> DataFram
 def one_exposure_per_expnum(exposures: DataFrame) -> DataFrame:
     """The exposure row of the smallest file path for each ``expnum`` (null ``expnum`` dropped).
 
-    The choice is a small ``groupBy(expnum)`` over ``(expnum, filepath)``
-    joined back with a semi-join, rather than a minimum over whole rows, so
-    Catalyst still prunes the columns a caller does not use (the header
-    keywords behind them are then never extracted).
+    One ``groupBy(expnum)`` with ``min_by(row, filepath)``: it combines
+    map-side, so an exposure with many copies never sits whole in one task,
+    and the headers behind the rows are parsed once (a choice made by a
+    separate aggregate joined back would parse them a second time).
     """
-    keyed = exposures.where(F.col("expnum").isNotNull())
-    first = keyed.groupBy("expnum").agg(F.min("filepath").alias("filepath"))
-    return keyed.join(first, ["expnum", "filepath"], "left_semi").select(*exposures.columns)
+    others = [c for c in exposures.columns if c != "expnum"]
+    best = exposures.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
+        F.min_by(F.struct(*others), F.col("filepath")).alias("_row")
+    )
+    return best.select("expnum", "_row.*").select(*exposures.columns)

@@ -33,11 +33,13 @@ def parse_headers(
 ) -> ScanResult:
     """``(path, header)`` for rows with cards; the others to ``errors`` with their reason.
 
-    With ``one_per_path`` a file read several times gives one row: the
-    header is parsed inside a ``groupBy(path)`` aggregate (partially, before
-    the shuffle). Besides collapsing repeated reads, this makes the parsed map
-    an aggregate output, so filters on header values are applied to the
-    parsed map instead of being pushed below it and parsing every header again.
+    With ``one_per_path`` a file read several times gives one row: the cards
+    are shuffled by path and each header is parsed inside the ``groupBy(path)``
+    aggregate that follows, spread over the shuffle partitions however the
+    input files were laid out. Besides collapsing repeated reads, this makes
+    the parsed map an aggregate output, so filters on header values are
+    applied to the parsed map instead of being pushed below it and parsing
+    every header again.
     """
     has_col = bool(error_col) and error_col in df.columns
     has_error = F.col(error_col).isNotNull() if has_col else F.lit(False)
@@ -46,6 +48,7 @@ def parse_headers(
     if one_per_path:
         rows = (
             df.where(readable)
+            .repartition(F.col(path_col))
             .groupBy(F.col(path_col).alias("path"))
             .agg(F.max_by(header, F.col(cards_col)).alias("header"))
         )
