@@ -93,13 +93,6 @@ def with_galactic(df: DataFrame, ra: str, dec: str, lon_out: str = "glon", lat_o
     return df.drop(*[c for c in df.columns if c.startswith(t)])
 
 
-def _isqrt(v: Column) -> Column:
-    """Integer square root of a non-negative long, corrected for rounding."""
-    r = F.floor(F.sqrt(v.cast("double"))).cast("bigint")
-    r = F.when((r + 1) * (r + 1) <= v, r + 1).otherwise(r)
-    return F.when(r * r > v, r - 1).otherwise(r)
-
-
 def healpix_ring(nside: int, lon_deg: Column, lat_deg: Column) -> Column:
     """RING-scheme HEALPix pixel of (lon, lat) in degrees; -1 for a null position."""
     ns = F.lit(nside).cast("bigint")
@@ -250,41 +243,3 @@ def with_healpix_ring_centre(df: DataFrame, nside: int, pix: str, lon_out: str =
     lat = F.degrees(F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c("z")))))
     df = df.withColumns({lon_out: F.when(valid, lon), lat_out: F.when(valid, lat)})
     return df.drop(*[x for x in df.columns if x.startswith(t)])
-
-
-def healpix_ring_centre(nside: int, pix: Column) -> tuple[Column, Column]:
-    """Centre (lon in [0, 360), lat) in degrees of a RING pixel."""
-    ns = F.lit(nside).cast("bigint")
-    npix = 12 * nside * nside
-    ncap = 2 * nside * (nside - 1)
-    fact2 = 4.0 / npix
-    fact1 = 2.0 / (3.0 * nside)
-    p = pix.cast("bigint")
-
-    # North cap.
-    n_ring = F.shiftright(1 + _isqrt(1 + 2 * p), 1)
-    n_iphi = p + 1 - 2 * n_ring * (n_ring - 1)
-    n_z = F.lit(1.0) - n_ring * n_ring * F.lit(fact2)
-    n_phi = (n_iphi - F.lit(0.5)) * F.lit(math.pi / 2.0) / n_ring
-
-    # Equatorial belt.
-    e_ip = p - F.lit(ncap)
-    e_ring = F.floor(e_ip / (4 * ns)).cast("bigint") + ns
-    e_iphi = F.pmod(e_ip, 4 * ns) + 1
-    e_fodd = F.when(F.pmod(e_ring + ns, F.lit(2)) == 1, F.lit(1.0)).otherwise(F.lit(0.5))
-    e_z = (2 * ns - e_ring) * F.lit(fact1)
-    e_phi = (e_iphi - e_fodd) * F.lit(math.pi / 2.0) / ns
-
-    # South cap.
-    s_ip = F.lit(npix) - p
-    s_ring = F.shiftright(1 + _isqrt(2 * s_ip - 1), 1)
-    s_iphi = 4 * s_ring + 1 - (s_ip - 2 * s_ring * (s_ring - 1))
-    s_z = F.lit(-1.0) + s_ring * s_ring * F.lit(fact2)
-    s_phi = (s_iphi - F.lit(0.5)) * F.lit(math.pi / 2.0) / s_ring
-
-    z = F.when(p < ncap, n_z).when(p < npix - ncap, e_z).otherwise(s_z)
-    phi = F.when(p < ncap, n_phi).when(p < npix - ncap, e_phi).otherwise(s_phi)
-    valid = (p >= 0) & (p < npix)
-    lon = F.pmod(F.degrees(phi), F.lit(360.0))
-    lat = F.degrees(F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), z))))
-    return F.when(valid, lon), F.when(valid, lat)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,9 +94,12 @@ def test_sexagesimal(spark):
 def test_galactic(spark, ra, dec, glon, glat):
     df = spark.createDataFrame([(ra, dec)], "ra double, dec double")
     row = sky.with_galactic(df, "ra", "dec").first()
+    lon, lat = sky.galactic(F.col("ra"), F.col("dec"))
+    single = df.select(lon.alias("glon"), lat.alias("glat")).first()
     if glon is None:
-        assert row.glon is None and row.glat is None
+        assert row.glon is None and row.glat is None and single.glon is None and single.glat is None
         return
+    assert single.glon == pytest.approx(row.glon, abs=1e-9) and single.glat == pytest.approx(row.glat, abs=1e-9)
     assert min(abs(row.glon - glon), 360 - abs(row.glon - glon)) < 1e-4
     assert row.glat == pytest.approx(glat, abs=1e-4)
 

@@ -7,7 +7,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators import audit, tables
 from skyledger.operators.tables import TableStore, check_batch
