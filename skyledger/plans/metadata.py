@@ -369,3 +369,31 @@ FAILED_CATALOGS_SQL = r"""SELECT catalog, count(*) AS n_objects,
        'aperture arrays do not hold 12 values' AS error
 FROM catalog_objects WHERE catalog IN (SELECT path FROM catalog_headers)
 GROUP BY catalog HAVING n_bad > 0"""
+
+_N = HEALPIX_NSIDE
+
+HEALPIX_CENTRES_SQL = f"""WITH {SQL_EXPOSURES},
+pixels AS (
+    SELECT DISTINCT {sql_healpix_ring('radeg', 'decdeg', HEALPIX_NSIDE)} AS p FROM exposure_sky
+    WHERE radeg IS NOT NULL AND decdeg IS NOT NULL
+),
+rings AS (
+    SELECT p,
+           CASE WHEN p < {2 * _N * (_N - 1)} THEN CAST(floor((1 + floor(sqrt(1 + 2 * p))) / 2) AS BIGINT)
+                WHEN p < {12 * _N * _N - 2 * _N * (_N - 1)} THEN (p - {2 * _N * (_N - 1)}) // {4 * _N} + {_N}
+                ELSE CAST(floor((1 + floor(sqrt(2 * ({12 * _N * _N} - p) - 1))) / 2) AS BIGINT) END AS iring
+    FROM pixels
+),
+angles AS (
+    SELECT p,
+           CASE WHEN p < {2 * _N * (_N - 1)} THEN 1 - iring * iring * 4.0 / {12 * _N * _N}
+                WHEN p < {12 * _N * _N - 2 * _N * (_N - 1)} THEN ({2 * _N} - iring) * 2.0 / {3 * _N}
+                ELSE -1 + iring * iring * 4.0 / {12 * _N * _N} END AS z,
+           CASE WHEN p < {2 * _N * (_N - 1)} THEN (p + 1 - 2 * iring * (iring - 1) - 0.5) * pi() / (2 * iring)
+                WHEN p < {12 * _N * _N - 2 * _N * (_N - 1)} THEN
+                    ((p - {2 * _N * (_N - 1)}) % {4 * _N} + 1 - CASE WHEN (iring + {_N}) % 2 = 1 THEN 1.0 ELSE 0.5 END)
+                    * pi() / {2 * _N}
+                ELSE (4 * iring + 1 - ({12 * _N * _N} - p - 2 * iring * (iring - 1)) - 0.5) * pi() / (2 * iring) END AS phi
+    FROM rings
+)
+SELECT p AS hpix, (degrees(phi) % 360 + 360) % 360 AS lon, degrees(asin(greatest(-1, least(1, z)))) AS lat FROM angles"""
