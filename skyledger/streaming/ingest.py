@@ -2,10 +2,12 @@
 
 Listing runs drop their rows as Parquet files into a landing folder. A
 Structured Streaming query reads that folder (oldest files first) and, for
-each micro-batch, records the new rows in a ``listing_seen`` table and then
-runs the batch load over everything seen so far. The load's own anti-join
-against the target table makes it incremental: only exposures (or products)
-that are new in the target are read and parsed.
+each micro-batch, records the new rows in a ``listing_seen`` table (filed by
+a hash bucket of their exposure) and then runs the batch load for the
+exposures the micro-batch touched, over the rows seen so far in their
+buckets. The load's own anti-join against the target table makes it
+incremental: only exposures (or products) that are new in the target are
+read and parsed.
 
 There is no watermark: a file that arrives months after its night is loaded
 like any other. Exactly-once comes from two things: the seen rows of a
@@ -20,11 +22,12 @@ the drained table equals a single batch load over the whole listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import ledger, reconcile
+from ..functions.paths import raw_exposure_columns
 from ..operators.inventory import raw_exposure_files
 from ..operators.tables import TableStore
 from ..plans import loads
@@ -46,6 +49,10 @@ LISTING_SCHEMA = T.StructType(
 
 SEEN = "listing_seen"
 
+# Seen listing rows are filed under a hash bucket of their exposure, so a
+# micro-batch reads back only the buckets of the exposures it touched.
+N_BUCKETS = 256
+
 
 def listing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """The landing folder as a stream of listing rows, oldest files first."""
@@ -57,18 +64,41 @@ def listing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def _record(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Write a micro-batch's rows under its batch id (replays overwrite) and return all rows seen."""
-    batch.write.mode("overwrite").parquet(f"{store.root}/{SEEN}/batch_id={batch_id}")
-    return store.spark.read.schema(LISTING_SCHEMA).parquet(f"{store.root}/{SEEN}")
+def _bucket(expnum: Column) -> Column:
+    return F.pmod(F.xxhash64(expnum), F.lit(N_BUCKETS)).cast("int")
+
+
+def _record(store: TableStore, batch: DataFrame, batch_id: int, expnum: Column) -> None:
+    """Write a micro-batch's rows under its batch id (a replay overwrites its own folder)."""
+    rows = batch.withColumn("bucket", _bucket(expnum))
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{store.root}/{SEEN}/batch_id={batch_id}")
+
+
+def _seen(store: TableStore, expnums: DataFrame) -> DataFrame:
+    """Every listing row seen so far in the buckets of ``expnums``.
+
+    The bucket numbers (at most :data:`N_BUCKETS` small integers) are fetched
+    to the driver so the read prunes the other buckets' folders.
+    """
+    buckets = sorted(r[0] for r in expnums.select(_bucket(F.col("expnum"))).distinct().collect())
+    schema = T.StructType(LISTING_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType()),
+                                                    T.StructField("bucket", T.IntegerType())])
+    seen = store.spark.read.schema(schema).parquet(f"{store.root}/{SEEN}")
+    return seen.where(F.col("bucket").isin(*buckets)).select(*LISTING_SCHEMA.names)
+
+
+def _raw_expnum() -> Column:
+    return raw_exposure_columns(F.col("path"))["expnum"]
+
+
+def _product_expnum() -> Column:
+    folder = F.when(F.col("is_dir"), F.col("path")).otherwise(F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    return F.when(F.col("tree") == "product", F.regexp_extract(folder, r"/\d*00/(\d+)$", 1).try_cast("bigint"))
 
 
 def _product_expnums(batch: DataFrame) -> DataFrame:
     """Exposures whose product directory gained an entry in this micro-batch."""
-    rows = batch.where(F.col("tree") == "product")
-    folder = F.when(F.col("is_dir"), F.col("path")).otherwise(F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
-    expnum = F.regexp_extract(folder, r"/\d*00/(\d+)$", 1).try_cast("bigint")
-    return rows.select(expnum.alias("expnum")).where(F.col("expnum").isNotNull()).distinct()
+    return batch.select(_product_expnum().alias("expnum")).where(F.col("expnum").isNotNull()).distinct()
 
 
 def _run(stream: DataFrame, checkpoint: str, handle) -> None:
@@ -90,8 +120,9 @@ def ingest_exposures(
     """Drain the landing folder into the exposure table of ``store``; returns the table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _record(store, batch, batch_id)
-        touched = raw_exposure_files(batch, "raw").select("expnum").distinct()
+        _record(store, batch, batch_id, _raw_expnum())
+        touched = store.create("_touched", raw_exposure_files(batch, "raw").select("expnum").distinct())
+        seen = _seen(store, touched)
         if store.exists(EXPOSURE.name):
             chosen = reconcile.choose_local_copies(seen, log, touched)
             current = store.read(EXPOSURE.name, EXPOSURE)
@@ -124,8 +155,10 @@ def ingest_ledger(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _record(store, batch, batch_id)
-        work = ledger.completed_jobs(jobs).join(_product_expnums(batch), "expnum", "left_semi")
+        _record(store, batch, batch_id, _product_expnum())
+        touched = store.create("_touched", _product_expnums(batch))
+        seen = _seen(store, touched)
+        work = ledger.completed_jobs(jobs).join(touched, "expnum", "left_semi")
         rows, _ = ledger.register_products(seen, work)
         rows = loads.tables.band_backfill(rows, exposures)
         if store.exists(LEDGER.name):
