@@ -22,7 +22,7 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(v):
-    """A comparable form of one value: numbers as rounded floats, dates as datetimes, nulls as None."""
+    """A comparable form of one value: numbers as floats, dates as datetimes, nulls as None."""
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, bool):
