@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cards import keyword_value
 from ..functions.nights import night_of
 from ..functions.paths import base_name, product_columns, strip_fz
 from ..functions.sky import dms_to_degrees, hours_to_degrees, with_galactic, with_healpix_ring
@@ -75,6 +76,11 @@ def header_text(header: Column, keyword: str) -> Column:
     return _text(header_value(header, keyword))
 
 
+def header_text_of_cards(cards: Column, keyword: str) -> Column:
+    """Trimmed text of one keyword read straight from the cards (last card wins), null when blank."""
+    return _text(keyword_value(cards, keyword))
+
+
 def _nan_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cards import keyword_value
 from ..operators import enrich, ledger, reconcile, search
 from ..operators.inventory import raw_exposure_files, raw_inventory
 from ..operators.tables import band_backfill
@@ -82,6 +83,25 @@ class Archive:
         """One exposure row per ``expnum``: the row of the smallest file path."""
         return enrich.one_exposure_per_expnum(self.exposures_by_path)
 
+    @property
+    def exposure_bands(self) -> DataFrame:
+        """``(expnum, band)``: the band of each exposure, as in :attr:`exposures`, from two cards only.
+
+        Jobs that need just the band (filling ledger bands, say) read the
+        EXPNUM and FILTER cards of the header the scan would keep for each
+        file, instead of parsing whole headers.
+        """
+        raw = self.table("raw_headers").where(F.col("cards").isNotNull() & F.col("read_error").isNull())
+        per_path = raw.groupBy("path").agg(F.max("cards").alias("cards"))
+        keyed = per_path.select(
+            "path",
+            enrich.header_text_of_cards(F.col("cards"), "EXPNUM").try_cast("bigint").alias("expnum"),
+            enrich.filter_band(keyword_value(F.col("cards"), "FILTER")).alias("band"),
+        )
+        return keyed.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
+            F.min_by("band", "path").alias("band")
+        )
+
     @property
     def raw_inventory(self) -> DataFrame:
         return raw_inventory(self.listing)
@@ -118,7 +138,7 @@ class Archive:
     def ledger(self) -> DataFrame:
         """Products of finished jobs as registered into an empty ledger, bands filled from exposures."""
         rows, _ = self.registered
-        return band_backfill(rows, self.exposures)
+        return band_backfill(rows, self.exposure_bands)
 
     # Products loaded from the ledger.
     @property

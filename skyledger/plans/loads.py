@@ -289,7 +289,7 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
 
 
 def _ledger_into(store: TableStore, a: Archive) -> DataFrame:
-    return load_ledger(store, a.listing, a.jobs, a.exposures).table
+    return load_ledger(store, a.listing, a.jobs, a.exposure_bands).table
 
 
 def run_load_exposures(spark: SparkSession, root: str) -> DataFrame:
