@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cards import keyword_value
+from ..functions.sky import dms_to_degrees, hours_to_degrees, with_galactic
 from ..operators import enrich, ledger, reconcile, search
 from ..operators.inventory import raw_exposure_files, raw_inventory
 from ..operators.tables import band_backfill
@@ -83,6 +84,11 @@ class Archive:
         """One exposure row per ``expnum``: the row of the smallest file path."""
         return enrich.one_exposure_per_expnum(self.exposures_by_path)
 
+    def _header_cards_per_file(self) -> DataFrame:
+        """``(path, cards)``: the readable header the scan keeps for each file (the greatest card list)."""
+        raw = self.table("raw_headers").where(F.col("cards").isNotNull() & F.col("read_error").isNull())
+        return raw.groupBy("path").agg(F.max("cards").alias("cards"))
+
     @property
     def exposure_bands(self) -> DataFrame:
         """``(expnum, band)``: the band of each exposure, as in :attr:`exposures`, from two cards only.
@@ -91,17 +97,55 @@ class Archive:
         EXPNUM and FILTER cards of the header the scan would keep for each
         file, instead of parsing whole headers.
         """
-        raw = self.table("raw_headers").where(F.col("cards").isNotNull() & F.col("read_error").isNull())
-        per_path = raw.groupBy("path").agg(F.max("cards").alias("cards"))
-        keyed = per_path.select(
+        cards = F.col("cards")
+        keyed = self._header_cards_per_file().select(
             "path",
-            enrich.header_text_of_cards(F.col("cards"), "EXPNUM").try_cast("bigint").alias("expnum"),
-            enrich.filter_band(keyword_value(F.col("cards"), "FILTER")).alias("band"),
+            enrich.header_text_of_cards(cards, "EXPNUM").try_cast("bigint").alias("expnum"),
+            enrich.filter_band(keyword_value(cards, "FILTER")).alias("band"),
         )
         return keyed.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
             F.min_by("band", "path").alias("band")
         )
 
+    @property
+    def exposure_summary(self) -> DataFrame:
+        """The exposure columns the selections and calibrations use, one row per exposure.
+
+        ``expnum, band, exptime, zd, propid, radeg, decdeg, glat`` with the
+        values and types of :attr:`exposures`, read from the eight cards
+        involved rather than from whole parsed headers.
+        """
+        cards = F.col("cards")
+
+        def text(keyword: str):
+            return enrich.header_text_of_cards(cards, keyword)
+
+        def number(keyword: str):
+            value = text(keyword).try_cast("float")
+            return F.when(~F.isnan(value), value)
+
+        rows = self._header_cards_per_file().select(
+            "path",
+            text("EXPNUM").try_cast("bigint").alias("expnum"),
+            enrich.filter_band(keyword_value(cards, "FILTER")).alias("band"),
+            number("EXPTIME").alias("exptime"),
+            number("ZD").alias("zd"),
+            text("PROPID").alias("propid"),
+            hours_to_degrees(text("RA")).alias("_ra"),
+            dms_to_degrees(text("DEC")).alias("_dec"),
+        )
+        rows = with_galactic(rows, "_ra", "_dec", "_glon", "_glat").select(
+            "path", "expnum", "band", "exptime", "zd", "propid",
+            F.col("_ra").cast("float").alias("radeg"),
+            F.col("_dec").cast("float").alias("decdeg"),
+            F.col("_glat").cast("float").alias("glat"),
+        )
+        cols = ["band", "exptime", "zd", "propid", "radeg", "decdeg", "glat"]
+        best = rows.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
+            F.min_by(F.struct(*cols), F.col("path")).alias("_row")
+        )
+        return best.select("expnum", "_row.*")
+
     @property
     def raw_inventory(self) -> DataFrame:
         return raw_inventory(self.listing)

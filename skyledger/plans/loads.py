@@ -344,7 +344,7 @@ def run_load_tag(spark: SparkSession, root: str, rule: str = TAG_NAME) -> DataFr
     """Tag the exposures a registered rule selects, in a new tag table."""
     a = Archive(spark, root)
     store = _store(spark, "load-tag")
-    result = load_tag(store, rule, TAG_CREATED_BY, TAG_CREATED_DATE, a.exposures, a.qa, rule=rule)
+    result = load_tag(store, rule, TAG_CREATED_BY, TAG_CREATED_DATE, a.exposure_summary, a.qa, rule=rule)
     return result.appended.select(*PROCTAG.names)
 
 

@@ -96,7 +96,7 @@ def effective_zeropoint(spark: SparkSession, root: str) -> DataFrame:
     """Zeropoints corrected for exposure time and extinction, per conformed zeropoint row."""
     a = Archive(spark, root)
     zps = enrich.zeropoint_conform(a.zeropoint_rows).rows
-    return enrich.effective_zeropoint(zps, a.exposures)
+    return enrich.effective_zeropoint(zps, a.exposure_summary)
 
 
 def _sky(a: Archive) -> DataFrame:
@@ -165,7 +165,7 @@ GROUP BY e.band
 def sql_scan(spark: SparkSession, root: str, query: str = EXPOSURE_DEPTH_SQL) -> DataFrame:
     """Result of caller SQL over the exposure table and the quality table."""
     a = Archive(spark, root)
-    return _sql_scan(spark, query, {"exposure": a.exposures, "qa_summary": a.qa})
+    return _sql_scan(spark, query, {"exposure": a.exposure_summary, "qa_summary": a.qa})
 
 
 # Reference SQL of the jobs above (see the note in :mod:`skyledger.plans.archive`).

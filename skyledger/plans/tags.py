@@ -10,18 +10,18 @@ from .archive import SQL_EXPOSURES, Archive
 
 def tag_science_cut(spark: SparkSession, root: str) -> DataFrame:
     """Exposures of the wide science sample."""
-    return tags.science_cut(Archive(spark, root).exposures)
+    return tags.science_cut(Archive(spark, root).exposure_summary)
 
 
 def tag_sky_box(spark: SparkSession, root: str) -> DataFrame:
     """Exposures inside the default sky box."""
-    return tags.sky_box(Archive(spark, root).exposures)
+    return tags.sky_box(Archive(spark, root).exposure_summary)
 
 
 def tag_quality_cut(spark: SparkSession, root: str) -> DataFrame:
     """Exposures with quality measurements showing usable depth."""
     a = Archive(spark, root)
-    return tags.quality_cut(a.exposures, a.qa)
+    return tags.quality_cut(a.exposure_summary, a.qa)
 
 
 # Reference SQL of the selections (see the note in :mod:`skyledger.plans.archive`).
