@@ -83,11 +83,12 @@ def mix(
     block_words: int = 16,
     shard_words: int = 1 << 20,
     seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each document the mixture takes, repeats counted.
 
     Returns one row per row of ``docs``: ``doc_id, source, size, source_size,
-    target, taken, passes``. ``passes`` whole copies are taken; the rest of
+    target, taken, passes`` and the columns named in ``keep``. ``passes`` whole copies are taken; the rest of
     ``taken`` comes from selected blocks. No document is taken more than
     ``most_repeats`` times over.
 
@@ -102,6 +103,7 @@ def mix(
             F.col(row_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.size(space_words(F.col(text))).cast("long").alias("size"),
+            F.struct(F.lit(0).alias("none"), *keep).alias("kept"),
         )
     )
     sources = source_targets(
@@ -162,6 +164,7 @@ def mix(
         "target",
         (F.col("passes") * F.col("size") + extra).cast("long").alias("taken"),
         F.col("passes").cast("long").alias("passes"),
+        *[F.col("kept")[name].alias(name) for name in keep],
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import string
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,17 @@ from skyledger.session import checkpoint_dir
 SPACES = " \t\n\x0b\f\r"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Lets Python workers find this package where the driver did, if it isn't installed for them."""
+    root, known = str(Path(__file__).parents[2]), spark.sparkContext.environment
+    paths = [p for p in known.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        known["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder."""
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
