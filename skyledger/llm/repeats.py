@@ -14,17 +14,18 @@ that begin at such cores are compared, and only with those of equal cores.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cmp_to_key, lru_cache
-from itertools import accumulate
+from hashlib import md5
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from skyledger.llm.text import settled, table
+from skyledger.llm.text import table, written
 
 CORE = 50
 # Cores with more different spans than this are settled by counting strings.
@@ -179,7 +180,7 @@ def repeated_ranges(keyed: DataFrame, length: int) -> DataFrame:
         .withColumn("compared", (F.col("spans") > 1) & F.col("open") & F.col("one"))
         .where(F.col("whole") | F.col("compared"))
     )
-    known = settled(counted.select("key", "size", "core", "spans", "first", "more", "lead", "whole", "compared"))
+    known = written(counted.select("key", "size", "core", "spans", "first", "more", "lead", "whole", "compared"))
     whole = known.where("whole").select("key", "size", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end"))
     asked = known.where("compared").groupBy("key", "size").agg(
         F.collect_list(F.struct("core", "spans", "first", "more", "lead")).alias("asked")
@@ -189,7 +190,7 @@ def repeated_ranges(keyed: DataFrame, length: int) -> DataFrame:
         .select("key", "size", "text", F.explode("asked").alias("of"))
         .select("key", "size", "of.*", F.substring("text", F.col("of.first") + 1, F.col("of.more") + length).alias("body"))
     )
-    bodies = settled(bodies)
+    bodies = written(bodies)
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -213,13 +214,24 @@ def repeated_ranges(keyed: DataFrame, length: int) -> DataFrame:
     few = bodies.where(F.col("spans") <= SORTED_SPANS).drop("spans", "more").repartition("core").sortWithinPartitions("core")
     sorted_out = few.mapInPandas(sort, "key long, size int, start int, end int")
 
-    offsets = F.sequence(F.lit(0), F.col("more"))
-    strings = bodies.where(F.col("spans") > SORTED_SPANS).select("key", "size", "first", "body", F.explode(offsets).alias("at"))
-    strings = strings.select(
-        "key", "size", (F.col("first") + F.col("at")).alias("start"), F.md5(F.substring("body", F.col("at") + 1, length)).alias("string")
-    )
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    counted_out = strings.join(twice, "string").select("key", "size", "start", (F.col("start") + length).alias("end"))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            strings = [[md5(b[k : k + length]).digest() for k in range(len(b) - length + 1)] for b in batch["body"]]
+            met = Counter(chain.from_iterable(strings))
+            out = [(0, 0, 0, 0, x, n) for x, n in met.items() if n > 1]
+            for key, size, first, own in zip(batch["key"], batch["size"], batch["first"], strings, strict=True):
+                here = [k for k, x in enumerate(own) if met[x] > 1]
+                if here:  # all hold the core, so together they are one stretch
+                    out.append((key, size, first + here[0], first + here[-1] + length, None, 0))
+                out += [(key, size, first + k, first + k + length, x, 1) for k, x in enumerate(own) if met[x] == 1]
+            yield pd.DataFrame(out, columns=["key", "size", "start", "end", "string", "n"])
+
+    # Strings that a batch holds twice are settled there; only the others look for their like elsewhere.
+    strings = bodies.where(F.col("spans") > SORTED_SPANS).select("key", "size", "first", "body")
+    strings = written(strings.mapInPandas(count, "key long, size int, start int, end int, string binary, n long"))
+    twice = strings.where("n > 0").groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    found = strings.where("n = 1").join(twice, "string").unionByName(strings.where("n = 0"))
+    counted_out = found.select("key", "size", "start", "end")
     return whole.unionByName(sorted_out).unionByName(counted_out)
 
 
@@ -265,12 +277,7 @@ def without_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     )
 
 
-def digest(kept: Column) -> Column:
-    """SHA-256 of bytes, in lower-case hexadecimal."""
-    return F.sha2(kept, 256)
-
-
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when strings of 200 bytes met more than once are removed, and a digest of the rest."""
     cut = without_repeats(table(spark, folder, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest(F.col("kept")).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

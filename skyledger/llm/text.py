@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpoint_dir
+from skyledger.session import checkpoint_dir, scratch_folder
 
 # The six ASCII white-space characters that separate words.
 SPACES = " \t\n\x0b\f\r"
@@ -69,6 +69,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared checkpoint folder: for results too large to keep as raw rows."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` with a broadcast hint when it is counted to have at most ``max_rows`` rows, else as it is."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
