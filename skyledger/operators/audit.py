@@ -27,8 +27,8 @@ def corrupt_file_audit(
 ) -> DataFrame:
     """``(path, expnum, length, verdict, reason)`` for raw files with ``expmin < expnum < expmax``.
 
-    Rules in order: with ``links``, a link to nothing is bad (without it such
-    a link is kept and not looked at further); an empty file (or one of
+    Rules in order: without ``links``, links are kept and not looked at
+    further; with it, a link to nothing is bad; an empty file (or one of
     unknown length) is bad; a file under ``min_size`` is bad unless one of
     its header reads (``raw_headers``: ``path``, ``cards``, ``read_error``)
     shows the full extension count. Files of ``min_size`` or more are kept
@@ -53,7 +53,8 @@ def corrupt_file_audit(
     joined = files.join(whole, "path", "left")
     undersized = (F.col("length") < F.lit(min_size)) & F.col("_whole").isNull()
     reason = (
-        F.when(broken, F.when(F.lit(links), F.lit("broken link")))
+        F.when(F.col("is_link") & ~F.lit(links), F.lit(None).cast("string"))
+        .when(broken, F.lit("broken link"))
         .when(empty, F.lit("empty file"))
         .when(undersized, F.lit("undersized and not whole"))
     )

@@ -16,7 +16,9 @@ from ..functions.nights import night_of
 from ..functions.paths import base_name, product_columns, strip_fz
 from ..functions.sky import dms_to_degrees, hours_to_degrees, with_galactic, with_healpix_ring
 from ..schemas import EXPOSURE, IMAGE, OBJECTS, ZEROPOINT, TableSpec
+from ..session import checkpoint_dir
 from ..sources.archive import ScanResult
+from ..sources.catalogs import catalog_keys
 
 HEALPIX_NSIDE = 4096
 
@@ -199,20 +201,34 @@ def zeropoint_conform(rows: DataFrame) -> ScanResult:
 N_APERTURES = 12
 
 
-def catalog_verdicts(scanned: DataFrame) -> DataFrame:
-    """``(catalog, n_objects, n_bad)`` per catalog: objects whose aperture arrays lack 12 values.
+def catalog_verdicts(scanned: DataFrame, arrays: tuple[str, ...] = ("flux_aper", "fluxerr_aper")) -> DataFrame:
+    """``(catalog, n_objects, n_bad)`` per catalog: objects for which one of ``arrays`` lacks 12 values.
 
     A partial aggregation per catalog: even a catalog holding a large share of
     all detections is counted map-side first.
     """
-    bad = (F.size("flux_aper") != N_APERTURES) | (F.size("fluxerr_aper") != N_APERTURES)
-    bad = F.coalesce(bad, F.lit(True))
+    bad = F.lit(False)
+    for name in arrays:
+        bad = bad | F.coalesce(F.size(name) != N_APERTURES, F.lit(True))
     return scanned.groupBy("catalog").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("n_bad"),
     )
 
 
+def loadable_objects(catalog_objects: DataFrame, catalog_headers: DataFrame) -> DataFrame:
+    """Detections of every catalog that has a header and no bad object, with the catalog's header values.
+
+    Catalogs are judged first and reduced to one small row each, which is
+    settled in the shared checkpoint folder. Detections are then joined once,
+    directly from their scan, so adaptive execution can split a crowded catalog.
+    """
+    good = catalog_verdicts(catalog_objects).where("n_bad = 0").select("catalog")
+    checkpoint_dir(catalog_objects.sparkSession)
+    keys = catalog_keys(catalog_headers).join(good, "catalog").checkpoint()
+    return catalog_objects.join(keys, "catalog")
+
+
 def object_flatten(scanned: DataFrame) -> ScanResult:
     """Detections with headers to 85-column object rows; a catalog with any bad object fails whole.
 
@@ -226,6 +242,12 @@ def object_flatten(scanned: DataFrame) -> ScanResult:
     verdicts = catalog_verdicts(scanned)
     failed = verdicts.where(F.col("n_bad") > 0)
     good = scanned.join(failed.select("catalog"), "catalog", "left_anti")
+    errors = failed.select("catalog", "n_objects", "n_bad", F.lit("aperture arrays do not hold 12 values").alias("error"))
+    return ScanResult(object_rows(good), errors)
+
+
+def object_rows(scanned: DataFrame) -> DataFrame:
+    """Object table rows of detections with header values; every object has its twelve apertures."""
     if "header" in scanned.columns:
         def value_of(keyword: str) -> Column:
             return header_value(F.col("header"), keyword)
@@ -263,9 +285,7 @@ def object_flatten(scanned: DataFrame) -> ScanResult:
         if dtype in ("float", "double"):
             value = _nan_null(value)
         cols.append(value.alias(col_name))
-    rows = good.select(*cols)
-    errors = failed.select("catalog", "n_objects", "n_bad", F.lit("aperture arrays do not hold 12 values").alias("error"))
-    return ScanResult(rows, errors)
+    return scanned.select(*cols)
 
 
 def effective_zeropoint(zeropoints: DataFrame, exposures: DataFrame) -> DataFrame:

@@ -139,10 +139,11 @@ def product_inventory(listing: DataFrame, filetype: str, expnums: DataFrame | No
 
 def product_union(listing: DataFrame) -> DataFrame:
     """``(path)``: distinct union of image and catalog, PSF model and zeropoint files."""
-    images_and_catalogs = files_in_preferred_dirs(listing, r"^D\d{8}.*_.*\.fits.*$")
+    images = files_in_preferred_dirs(listing, product_name_pattern("immask"))
+    catalogs = files_in_preferred_dirs(listing, product_name_pattern("fullcat"))
     psf = files_in_preferred_dirs(listing, product_name_pattern("psfex"))
     zps = files_in_preferred_dirs(listing, product_name_pattern("allzp"))
-    return images_and_catalogs.select("path").union(psf.select("path")).union(zps.select("path")).distinct()
+    return images.select("path").union(catalogs.select("path")).union(psf.select("path")).union(zps.select("path")).distinct()
 
 
 def unloaded_exposures(expnums: DataFrame, exposure_table: DataFrame) -> DataFrame:

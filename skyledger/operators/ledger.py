@@ -148,7 +148,7 @@ def catalog_object_counts(catalog_objects: DataFrame, catalog_headers: DataFrame
     from ..sources.catalogs import catalog_keys
     from .enrich import catalog_verdicts
 
-    counts = catalog_verdicts(catalog_objects)
+    counts = catalog_verdicts(catalog_objects, ("flux_aper",))
     headers = catalog_keys(catalog_headers).select(
         "catalog",
         F.trim(F.col("hdr_expnum")).try_cast("bigint").alias("expnum"),

@@ -54,7 +54,7 @@ def archive_search(
     """
     tstop = tstop or dt.date.today()
     cond = (
-        (F.col("instrument").isNull() | (F.lower(F.col("instrument")) == "decam"))
+        (F.col("instrument").isNull() | (F.col("instrument") == "decam"))
         & (F.col("obs_type") == "object")
         & (F.col("proc_type") == "raw")
         & F.col("caldat").between(_date(tstart), _date(tstop))

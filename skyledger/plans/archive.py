@@ -275,7 +275,7 @@ SQL_REMOTE = r"""remote AS (
 
 SQL_SEARCH = r"""search AS (
     SELECT * FROM remote
-    WHERE (instrument IS NULL OR lower(instrument) = 'decam') AND obs_type = 'object' AND proc_type = 'raw'
+    WHERE (instrument IS NULL OR instrument = 'decam') AND obs_type = 'object' AND proc_type = 'raw'
       AND caldat BETWEEN DATE '2012-11-01' AND DATE '2023-01-01'
       AND exposure BETWEEN 30 AND 10000
       AND (starts_with(filter, 'u') OR starts_with(filter, 'g') OR starts_with(filter, 'r')

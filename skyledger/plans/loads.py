@@ -28,7 +28,6 @@ from ..operators.tags import TAG_RULES
 from ..schemas import EXPOSURE, IMAGE, LEDGER, OBJECTS, PROCTAG, ZEROPOINT, TableSpec
 from ..session import scratch_folder
 from ..sources import headers
-from ..sources.catalogs import objects_with_keys
 from ..sources.zeropoints import zeropoint_scan
 from .archive import SQL_EXPOSURES, SQL_LEDGER, SQL_LOG_NIGHTS, SQL_RAW_FILES, Archive
 from .metadata import SQL_IMAGE_ROWS, SQL_OBJECT_ROWS
@@ -203,15 +202,13 @@ def load_objects(
     work = work.select("filename", F.col("filepath").alias("catalog"))
     objects = catalog_objects.join(work.select("catalog"), "catalog", "left_semi")
     heads = catalog_headers.join(work.select(F.col("catalog").alias("path")), "path", "left_semi")
-    scanned = objects_with_keys(objects, heads).rows
 
     verdicts = enrich.catalog_verdicts(objects)
     have_header = heads.select(F.col("path").alias("catalog")).distinct().withColumn("_header", F.lit(True))
     outcome = work.join(verdicts, "catalog", "left").join(have_header, "catalog", "left")
     ok = F.col("_header").isNotNull() & (F.coalesce(F.col("n_bad"), F.lit(0)) == 0)
     outcome = outcome.select("filename", "catalog", F.when(ok, "uploaded").otherwise("failed").alias("status"))
-    good = outcome.where(F.col("status") == "uploaded").select("catalog")
-    rows = enrich.object_flatten(scanned.join(good, "catalog", "left_semi")).rows
+    rows = enrich.object_rows(enrich.loadable_objects(objects, heads))
     if dry_run:
         return LoadResult(rows, rows)
 

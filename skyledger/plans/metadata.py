@@ -81,7 +81,9 @@ def zeropoint_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def object_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Object table rows of every catalog whose detections all carry twelve apertures."""
-    return enrich.object_flatten(Archive(spark, root).object_keys.rows).rows.select(
+    a = Archive(spark, root)
+    scanned = enrich.loadable_objects(a.table("catalog_objects"), a.table("catalog_headers"))
+    return enrich.object_rows(scanned).select(
         "filename", "object_number", "expnum", "ccdnum", "nite", "band", "reqnum", "attnum", "ra", "dec",
         "flux_aper_1", "flux_aper_12", "fluxerr_aper_1",
     )
@@ -222,7 +224,7 @@ FROM zp z JOIN exposures e USING (expnum)"""
 
 CATALOG_OBJECT_COUNTS_SQL = r"""WITH counts AS (
     SELECT catalog, count(*) AS n_objects,
-           count(*) FILTER (WHERE coalesce(len(flux_aper) <> 12 OR len(fluxerr_aper) <> 12, true)) AS n_bad
+           count(*) FILTER (WHERE coalesce(len(flux_aper) <> 12, true)) AS n_bad
     FROM catalog_objects GROUP BY catalog
 ),
 heads AS (

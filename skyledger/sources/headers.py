@@ -69,10 +69,10 @@ def image_header_scan(image_headers: DataFrame) -> ScanResult:
     return parse_headers(image_headers)
 
 
-def _header_cards(stream, extname: str | None, max_hdus: int) -> tuple[list[str] | None, int, str | None]:
+def _header_cards(stream, extname: str | None) -> tuple[list[str] | None, int, str | None]:
     """Cards of the primary header (or of extension ``extname``) and the HDU count seen."""
     hdus = 0
-    while hdus < max_hdus:
+    while True:
         cards: list[str] = []
         while True:
             block = stream.read(FITS_BLOCK)
@@ -104,7 +104,6 @@ def _header_cards(stream, extname: str | None, max_hdus: int) -> tuple[list[str]
             size = bitpix // 8 * int(values.get("GCOUNT", "1")) * (int(values.get("PCOUNT", "0")) + size)
         skip = (size + FITS_BLOCK - 1) // FITS_BLOCK * FITS_BLOCK
         stream.seek(stream.tell() + skip)
-    return None, hdus, None
 
 
 def read_fits_headers(paths: DataFrame, extname: str | None = None, path_col: str = "path") -> DataFrame:
@@ -124,7 +123,7 @@ def read_fits_headers(paths: DataFrame, extname: str | None = None, path_col: st
                 try:
                     filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
                     with filesystem.open_input_file(inner) as stream:
-                        cards, _, error = _header_cards(stream, extname, max_hdus=512)
+                        cards, _, error = _header_cards(stream, extname)
                     if cards is None and error is None:
                         error = f"extension {extname} not found"
                     out_cards.append(cards)
@@ -149,7 +148,7 @@ def count_fits_hdus(paths: DataFrame, path_col: str = "path") -> DataFrame:
                 try:
                     filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
                     with filesystem.open_input_file(inner) as stream:
-                        _, n, error = _header_cards(stream, "\0never", max_hdus=100_000)
+                        _, n, error = _header_cards(stream, "\0never")
                     counts.append(n)
                     errors.append(error)
                 except (OSError, ValueError) as exc:

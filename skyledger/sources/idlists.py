@@ -17,7 +17,7 @@ NUMERIC_LISTS = ("blocklist",)
 
 def clean_id_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines without comments and padding; empty results dropped."""
-    text = F.trim(F.regexp_replace(F.col(line_col), r"#.*$", ""))
+    text = F.regexp_replace(F.col(line_col), r"^\s+|\s*(#.*)?$", "")
     return lines.withColumn("value", text).where(F.col("value") != "")
 
 

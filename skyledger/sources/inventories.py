@@ -100,6 +100,16 @@ def read_votable(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*[F.try_element_at(cells, F.lit(i + 1)).cast("string").alias(n) for i, n in enumerate(names)])
 
 
+# Keeps padding, empty strings apart from nulls, and quotes and line breaks inside values.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def inventory_export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write an inventory snapshot as Parquet or CSV (with a header). Other formats write nothing."""
     if fmt not in EXPORT_FORMATS:
@@ -108,11 +118,11 @@ def inventory_export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
         writer.parquet(path)
     else:
-        writer.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
 
 
 def read_inventory_export(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     """Read back a snapshot written by :func:`inventory_export`."""
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)

@@ -55,7 +55,7 @@ def read_zeropoint_csvs(spark: SparkSession, paths: list[str] | str) -> DataFram
     lines = lines.select(
         "source_file",
         F.split(F.element_at("lines", 1), ",").alias("header"),
-        F.explode(F.slice("lines", 2, 1_000_000)).alias("line"),
+        F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"),
     ).where(F.trim(F.col("line")) != "")
     fields = F.split(F.col("line"), ",")
     out = [F.col("source_file")]

@@ -126,8 +126,10 @@ def ingest_exposures(
         if store.exists(EXPOSURE.name):
             chosen = reconcile.choose_local_copies(seen, log, touched)
             current = store.read(EXPOSURE.name, EXPOSURE)
-            changed = chosen.join(current.select("expnum", "filepath"), "expnum")
-            changed = changed.where(F.col("filepath") != F.col("path")).select("expnum")
+            # A loaded exposure goes if its copy is no longer usable, or if another copy is now preferred.
+            loaded = current.select("expnum", "filepath").join(touched, "expnum", "left_semi")
+            changed = loaded.join(chosen.select("expnum", "path"), "expnum", "left")
+            changed = changed.where(~F.col("filepath").eqNullSafe(F.col("path"))).select("expnum")
             if not changed.isEmpty():
                 store.replace(EXPOSURE.name, loads.tables.delete_by_key(current, changed, "expnum"))
         loads.load_exposures(store, seen, raw_headers, log, expnums=touched)
@@ -163,8 +165,9 @@ def ingest_ledger(
         rows = loads.tables.band_backfill(rows, exposures)
         if store.exists(LEDGER.name):
             current = store.read(LEDGER.name, LEDGER)
-            stale = current.join(rows.select("filename"), "filename", "left_anti").select("expnum").distinct()
-            stale = stale.join(rows.select("expnum").distinct(), "expnum", "left_semi")
+            # A touched exposure is registered anew if a file of it moved to another directory or is gone.
+            registered = current.join(touched, "expnum", "left_semi")
+            stale = registered.join(rows.select("filename", "path"), ["filename", "path"], "left_anti").select("expnum").distinct()
             stale = store.create("_stale", stale)
             if not stale.isEmpty():
                 store.replace(LEDGER.name, loads.tables.delete_by_key(current, stale, "expnum"))
