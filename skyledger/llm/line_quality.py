@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.text import crc_fold, table
+from skyledger.llm.text import crc_fold, drawn_labels, table
 
 # Classes of bytes whose share of a line is a feature.
 CLASSES = (b"#*$%&<>", b"|", b"!?", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b" \t")
 MEASURES = len(CLASSES) + 5
 FEATURES = 1 + 3 * MEASURES
+# Texts of each label that teach the field, at any corpus size.
+LABELLED_ROWS = 600
 
 
 def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -123,18 +125,24 @@ def fit_line_field(texts: list[str | None], labels: np.ndarray, rounds: int = 15
 
 
 def learn_quality(
-    labelled: DataFrame, label: str = "quality", text: str = "text", row_id: str = "doc_id", rows_per_label: int = 600
+    labelled: DataFrame,
+    label: str = "quality",
+    text: str = "text",
+    row_id: str = "doc_id",
+    rows_per_label: int = LABELLED_ROWS,
+    sizes: dict[int, int] | None = None,
 ) -> tuple[LineField, float]:
     """A field from labelled texts (1 good, 0 bad, null left out), and the share of good ones.
 
     The fit uses about ``rows_per_label`` texts of each label, drawn by a hash
-    of their id; that bound is all that reaches the driver. Without labels of
+    of their id; that bound is all that reaches the driver. ``sizes`` counts all
+    labels if ``labelled`` is already such a draw. Without labels of
     both kinds every line is as likely good as bad.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(label).cast("int").alias("label"), F.col(text).alias("text"), F.xxhash64(F.col(row_id).cast("string")).alias("draw")
     )
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    sizes = sizes or {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return LineField(np.zeros(FEATURES), np.zeros((2, 2))), 0.5
     share = F.when(F.col("label") == 1, rows_per_label / sizes[1]).otherwise(rows_per_label / sizes[0])
@@ -157,6 +165,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; a fifth of them, marked ``held_out``, taught the field nothing."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "quality").where(crc_fold(F.col("doc_id"), 5) != 0)
-    field, empty = learn_quality(docs.join(labels, "doc_id"))
+    drawn, sizes = drawn_labels(labels, "quality", "doc_id", LABELLED_ROWS)
+    field, empty = learn_quality(docs.join(F.broadcast(drawn), "doc_id"), rows_per_label=LABELLED_ROWS, sizes=sizes)
     scored = docs.select("doc_id", (crc_fold(F.col("doc_id"), 5) == 0).alias("held_out"), quality_of(F.col("text"), field, empty).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -80,3 +80,15 @@ def written(df: DataFrame) -> DataFrame:
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` with a broadcast hint when it is counted to have at most ``max_rows`` rows, else as it is."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def drawn_labels(labels: DataFrame, label: str, row_id: str, rows_per_label: int) -> tuple[DataFrame, dict[int, int]]:
+    """About ``rows_per_label`` rows of each label (0 and 1), drawn by a hash of their id, and how many there are in all.
+
+    The draw is made before labels meet their texts, so that few texts are ever moved.
+    """
+    rows = labels.where(F.col(label).isin(0, 1))
+    sizes = {int(r[label]): r["count"] for r in rows.groupBy(label).count().collect()}
+    share = F.when(F.col(label) == 1, rows_per_label / sizes.get(1, 1)).otherwise(rows_per_label / sizes.get(0, 1))
+    draw = F.pmod(F.xxhash64(F.col(row_id).cast("string")), F.lit(1 << 20))
+    return rows.where(draw < share * (1 << 20)), sizes

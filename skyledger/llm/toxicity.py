@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.text import crc_fold, table
+from skyledger.llm.text import crc_fold, drawn_labels, table
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = str.maketrans("авеікмнорстухѕјαεικνορτυχ", "abeikmhopctyxsjaeiknoptux")
@@ -29,6 +29,8 @@ LOOK_ALIKES = str.maketrans("авеікмнорстухѕјαεικνορτυχ"
 STAND_INS = str.maketrans("0134578@$", "oieastbas")
 WORD = re.compile(r"[^\W_]+(?:[@$]+[^\W_]+)*")
 SHORTEST, LONGEST = 4, 9
+# Texts of each label that teach the lexicon, at any corpus size.
+LABELLED_ROWS = 6_000
 
 
 def folded_words(text: str) -> list[str]:
@@ -84,22 +86,24 @@ def learn_lexicon(
     label: str = "toxic",
     text: str = "text",
     row_id: str = "doc_id",
-    rows_per_label: int = 6_000,
+    rows_per_label: int = LABELLED_ROWS,
     most_entries: int = 20_000,
     evidence: float = 14.0,
+    sizes: dict[int, int] | None = None,
 ) -> ToxicLexicon:
     """A lexicon from labelled texts: 1 is toxic, 0 is not, null is left out.
 
     About ``rows_per_label`` texts of each label, drawn by a hash of their id,
     teach it: two thirds the entries, one third the curve. An entry needs a log
     ratio of at least 1 between its shares of toxic and other texts, and that
-    ratio times its toxic texts must reach ``evidence``. Without labels of both
+    ratio times its toxic texts must reach ``evidence``. ``sizes`` counts all
+    labels if ``labelled`` is already such a draw. Without labels of both
     kinds every text scores 0.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(label).cast("int").alias("label"), F.col(text).alias("text"), F.xxhash64(F.col(row_id).cast("string")).alias("draw")
     )
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    sizes = sizes or {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicLexicon({}, np.array([-30.0, 0.0, 0.0]))
     share = F.when(F.col("label") == 1, rows_per_label / sizes[1]).otherwise(rows_per_label / sizes[0])
@@ -173,6 +177,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of them, marked ``held_out``, taught the lexicon nothing."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(crc_fold(F.col("doc_id"), 5) != 0)
-    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    drawn, sizes = drawn_labels(labels, "toxic", "doc_id", LABELLED_ROWS)
+    lexicon = learn_lexicon(docs.join(F.broadcast(drawn), "doc_id"), rows_per_label=LABELLED_ROWS, sizes=sizes)
     scored = docs.select("doc_id", (crc_fold(F.col("doc_id"), 5) == 0).alias("held_out"), toxicity_of(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
