@@ -72,33 +72,43 @@ def integrity_audit(fetched: DataFrame, inventory: DataFrame, checksums: DataFra
 
     ``fetched`` is a listing of fetched files; ``inventory`` a normalised
     inventory with ``expnum``, ``md5sum`` and ``filesize`` (several rows per
-    exposure are all candidates); ``checksums`` optionally maps ``path`` to
-    the MD5 of the file's content. A file passes when some inventory row has
-    its size and, when a checksum is known and the source has checksums, its
-    MD5. Size is compared first; the MD5 only for files of the right size.
+    exposure are all candidates, and the best one decides); ``checksums``
+    optionally maps ``path`` to the MD5 of the file's content, null where the
+    file could not be read. Verdicts: ``not in inventory``, ``size mismatch``,
+    ``checksum mismatch``, ``unread``, ``checksum not compared`` (nothing
+    differs, but the file or the inventory has no checksum) and ``ok``, which
+    takes an equal checksum.
     """
     files = raw_exposure_files(fetched, "raw").select("path", "expnum", "length")
     inv = inventory.where(F.col("expnum").isNotNull()).select(
-        "expnum", F.col("filesize").alias("_size"), F.col("md5sum").alias("_md5")
+        "expnum", F.col("filesize").alias("_size"), F.col("md5sum").alias("_md5"), F.lit(True).alias("_listed")
     )
     cand = files.join(inv, "expnum", "left")
     if checksums is not None:
-        cand = cand.join(checksums.select("path", F.col("md5").alias("_file_md5")), "path", "left")
+        read = checksums.groupBy("path").agg(F.max("md5").alias("_file_md5")).withColumn("_tried", F.lit(True))
+        cand = cand.join(read, "path", "left")
     else:
-        cand = cand.withColumn("_file_md5", F.lit(None).cast("string"))
-    size_ok = F.col("length") == F.col("_size")
-    md5_ok = F.col("_file_md5").isNull() | (F.col("_file_md5") == F.col("_md5"))
+        cand = cand.withColumns({"_file_md5": F.lit(None).cast("string"), "_tried": F.lit(None).cast("boolean")})
+    # How far a candidate agrees: not in size, not in checksum, as far as known, fully.
+    agreement = (
+        F.when(F.col("length") != F.col("_size"), 0)
+        .when(F.col("_file_md5") != F.col("_md5"), 1)
+        .when(F.col("_file_md5") == F.col("_md5"), 3)
+        .otherwise(2)
+    )
     per_file = cand.groupBy("path", "expnum", "length").agg(
-        F.count("_size").alias("n_candidates"),
-        F.max(F.when(size_ok, 1).otherwise(0)).alias("_size_ok"),
-        F.max(F.when(size_ok & md5_ok, 1).otherwise(0)).alias("_all_ok"),
-        F.first("_file_md5", ignorenulls=True).alias("md5"),
+        F.count("_listed").alias("n_candidates"),
+        F.max(agreement).alias("_agreement"),
+        F.max("_file_md5").alias("md5"),
+        F.max("_tried").alias("_tried"),
     )
     verdict = (
         F.when(F.col("n_candidates") == 0, "not in inventory")
-        .when(F.col("_size_ok") == 0, "size mismatch")
-        .when(F.col("_all_ok") == 0, "checksum mismatch")
-        .otherwise("ok")
+        .when(F.col("_agreement") == 0, "size mismatch")
+        .when(F.col("_agreement") == 1, "checksum mismatch")
+        .when(F.col("_agreement") == 3, "ok")
+        .when(F.col("_tried") & F.col("md5").isNull(), "unread")
+        .otherwise("checksum not compared")
     )
     return per_file.select("path", "expnum", "length", "md5", "n_candidates", verdict.alias("verdict"))
 

@@ -46,6 +46,17 @@ def product_classify(listing: DataFrame) -> DataFrame:
     return classify_products(files_of_tree(listing, "product").select("path"))
 
 
+def processed_rows(parsed: DataFrame) -> DataFrame:
+    """Ledger rows in status ``processed`` of classified products, one per file name; bad names are left out."""
+    good = parsed.where(F.col("error").isNull())
+    return good.groupBy("filename").agg(
+        F.min(F.struct("path", "compression", "expnum", "ccdnum", "band", "reqnum", "attnum", "filetype")).alias("_r")
+    ).select(
+        "filename", "_r.path", "_r.compression", "_r.expnum", "_r.ccdnum", "_r.band", "_r.reqnum", "_r.attnum",
+        "_r.filetype", F.lit("processed").alias("status"),
+    )
+
+
 def register_products(listing: DataFrame, expnums: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ledger rows for the products of ``expnums`` in their preferred directories, and rejects.
 
@@ -56,13 +67,7 @@ def register_products(listing: DataFrame, expnums: DataFrame) -> tuple[DataFrame
         expnums.select(F.col("expnum").cast("bigint")).distinct(), "expnum", "left_semi"
     )
     parsed = classify_products(files.select("path"))
-    good = parsed.where(F.col("error").isNull())
-    rows = good.groupBy("filename").agg(
-        F.min(F.struct("path", "compression", "expnum", "ccdnum", "band", "reqnum", "attnum", "filetype")).alias("_r")
-    ).select(
-        "filename", "_r.path", "_r.compression", "_r.expnum", "_r.ccdnum", "_r.band", "_r.reqnum", "_r.attnum",
-        "_r.filetype", F.lit("processed").alias("status"),
-    )
+    rows = processed_rows(parsed)
     rejects = parsed.where(F.col("error").isNotNull()).select("path", "filename", F.col("error").alias("reason"))
     return rows, rejects
 

@@ -150,7 +150,8 @@ def conform_and_append(store: TableStore, spec: TableSpec, batch: DataFrame, dry
     copied into the table and rejected ones into the rejects table, so the
     work behind the batch never runs twice. Returns the accepted rows as
     written, with ``accepted`` and ``reason`` columns. A dry run writes nothing
-    and returns the accepted rows as computed.
+    and returns the accepted rows as computed. An empty batch leaves an
+    existing table and its rejects untouched.
     """
     existing = store.read(spec.name, spec) if store.exists(spec.name) else None
     flags = {"accepted": F.lit(True), "reason": F.lit(None).cast("string")}
@@ -160,6 +161,8 @@ def conform_and_append(store: TableStore, spec: TableSpec, batch: DataFrame, dry
     # already present); writing it once first keeps the work behind it (header
     # parsing, say) from running once per branch.
     batch = store.create(f"_{spec.name}_batch", batch)
+    if existing is not None and batch.isEmpty():
+        return existing.limit(0).withColumns(flags)
     accepted, rejects = check_batch(batch, spec, existing)
     staged = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects)
     staged = store.create(f"_{spec.name}_staging", staged)
@@ -170,8 +173,16 @@ def conform_and_append(store: TableStore, spec: TableSpec, batch: DataFrame, dry
 
 
 def quarantine(store: TableStore, name: str, rows: DataFrame) -> None:
-    """Append rows set aside before a batch was formed (unreadable files, say) to ``<name>_quarantine``."""
-    store.append(f"{name}_quarantine", rows)
+    """Append rows set aside before a batch was formed (unreadable files, say) to ``<name>_quarantine``.
+
+    Rows that are there already are not added again, so reruns leave it unchanged.
+    """
+    table = f"{name}_quarantine"
+    if store.exists(table):
+        new, old = rows.alias("new"), store.read(table).alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows.columns]
+        rows = new.join(old, same, "left_anti")
+    store.append(table, rows)
 
 
 def strip_directory(c: Column) -> Column:

@@ -102,16 +102,29 @@ def load_exposures(
 
 
 def load_ledger(
-    store: TableStore, listing: DataFrame, jobs: DataFrame, exposures: DataFrame, dry_run: bool = False
+    store: TableStore,
+    listing: DataFrame,
+    jobs: DataFrame,
+    exposures: DataFrame,
+    expnums: DataFrame | None = None,
+    force: bool = False,
+    dry_run: bool = False,
 ) -> LoadResult:
     """Register the products of finished jobs that have no ledger row, as ``processed``.
 
     Products are the four product types in each exposure's preferred product
     directory. Names that do not parse go to the rejects; a missing band is
-    filled from the exposure table.
+    filled from the exposure table. ``expnums`` limits the load to those
+    exposures, and ``force`` registers them anew; exposures without a finished
+    job keep their rows.
     """
-    current = store.read(LEDGER.name, LEDGER)
-    work = ledger.unarchived_jobs(ledger.completed_jobs(jobs), current)
+    finished = ledger.completed_jobs(jobs)
+    keys = _keys(expnums)
+    if keys is not None:
+        finished = finished.join(keys, "expnum", "left_semi")
+        keys = _keys(finished)
+    current = _forced(store, LEDGER, keys, force, dry_run)
+    work = ledger.unarchived_jobs(finished, current)
     rows, rejects = ledger.register_products(listing, work)
     batch = tables.band_backfill(rows, exposures)
     if not dry_run:
@@ -179,12 +192,16 @@ def load_objects(
     catalog_objects: DataFrame,
     catalog_headers: DataFrame,
     filenames: DataFrame | None = None,
+    listing: DataFrame | None = None,
+    force: bool = False,
     dry_run: bool = False,
 ) -> LoadResult:
     """Load the detections of ledger catalogs; each catalog succeeds or fails alone.
 
     The work list is the ledger's ``fullcat`` files in status ``processed``,
-    or the named files (``filenames``) that are not yet ``uploaded``. A
+    or the named files (``filenames``) that are not yet ``uploaded``; with
+    ``force`` those are loaded again too. Named files that the ledger lacks are
+    registered first if ``listing`` holds them. A
     catalog without a header, or with any detection whose aperture arrays do
     not hold twelve values, is ``failed`` and writes nothing; the others are
     ``uploaded`` with all their detections (none is fine). Objects are
@@ -192,12 +209,20 @@ def load_objects(
     so a crash between the two writes is repaired by running again.
     """
     current_ledger = store.read(LEDGER.name, LEDGER)
+    if filenames is not None and listing is not None:
+        unknown = filenames.select("filename").distinct().join(current_ledger, "filename", "left_anti")
+        found = ledger.processed_rows(ledger.product_classify(listing).join(unknown, "filename", "left_semi"))
+        if dry_run:
+            current_ledger = current_ledger.unionByName(found.select(*LEDGER.names))
+        else:
+            conform_and_append(store, LEDGER, found)
+            current_ledger = store.read(LEDGER.name, LEDGER)
     catalogs = ledger.ledger_paths(current_ledger).where(F.col("filetype") == "fullcat")
     if filenames is None:
         work = catalogs.where(F.col("status") == "processed")
     else:
         work = catalogs.join(filenames.select("filename").distinct(), "filename", "left_semi").where(
-            F.col("status").isNull() | (F.col("status") != "uploaded")
+            F.lit(force) | F.col("status").isNull() | (F.col("status") != "uploaded")
         )
     work = work.select("filename", F.col("filepath").alias("catalog"))
     objects = catalog_objects.join(work.select("catalog"), "catalog", "left_semi")
@@ -214,6 +239,8 @@ def load_objects(
 
     outcome = store.create("_object_outcomes", outcome)
     existing = store.read(OBJECTS.name, OBJECTS)
+    if outcome.isEmpty():
+        return LoadResult(existing, existing.limit(0))
     retried = outcome.select("filename")
     if store.exists(OBJECTS.name) and not existing.join(retried, "filename", "left_semi").isEmpty():
         store.replace(OBJECTS.name, tables.delete_by_key(existing, retried, "filename"))

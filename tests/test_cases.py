@@ -124,12 +124,22 @@ def test_integrity_audit_size_then_checksum(spark):
     listing = spark.createDataFrame(
         [("/r/20200101/DECam_00200001.fits.fz", 10, False, False, True, 1, "raw", T0),
          ("/r/20200101/DECam_00200002.fits.fz", 11, False, False, True, 1, "raw", T0),
-         ("/r/20200101/DECam_00200003.fits.fz", 10, False, False, True, 1, "raw", T0)],
+         ("/r/20200101/DECam_00200003.fits.fz", 10, False, False, True, 1, "raw", T0),
+         ("/r/20200101/DECam_00200004.fits.fz", 10, False, False, True, 1, "raw", T0),
+         ("/r/20200101/DECam_00200005.fits.fz", 10, False, False, True, 1, "raw", T0),
+         ("/r/20200101/DECam_00200006.fits.fz", 10, False, False, True, 1, "raw", T0),
+         ("/r/20200101/DECam_00200007.fits.fz", 10, False, False, True, 1, "raw", T0)],
         LISTING,
     )
-    inventory = spark.createDataFrame([(200001, "good", 10), (200002, "x", 10), (200003, "other", 10)],
+    inventory = spark.createDataFrame([(200001, "good", 10), (200002, "x", 10), (200003, "other", 10),
+                                       (200004, "x", 10), (200005, None, 10), (200006, "x", 10)],
                                       "expnum bigint, md5sum string, filesize bigint")
     sums = spark.createDataFrame([("/r/20200101/DECam_00200001.fits.fz", "good"),
-                                  ("/r/20200101/DECam_00200003.fits.fz", "bad")], "path string, md5 string")
+                                  ("/r/20200101/DECam_00200003.fits.fz", "bad"),
+                                  ("/r/20200101/DECam_00200005.fits.fz", "known"),
+                                  ("/r/20200101/DECam_00200006.fits.fz", None)], "path string, md5 string")
     got = {r.expnum: r.verdict for r in audit.integrity_audit(listing, inventory, sums).collect()}
-    assert got == {200001: "ok", 200002: "size mismatch", 200003: "checksum mismatch"}
+    assert got == {
+        200001: "ok", 200002: "size mismatch", 200003: "checksum mismatch", 200004: "checksum not compared",
+        200005: "checksum not compared", 200006: "unread", 200007: "not in inventory",
+    }

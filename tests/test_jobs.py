@@ -98,8 +98,10 @@ def test_set_status_leaves_other_rows(spark):
 def test_loads_are_idempotent(spark, sf0001, store):
     a = Archive(spark, sf0001)
     first = loads.load_exposures(store, a.listing, a.table("raw_headers"), a.log).table.count()
+    set_aside = store.read("exposure_quarantine").count()
     again = loads.load_exposures(store, a.listing, a.table("raw_headers"), a.log)
     assert again.appended.count() == 0 and again.table.count() == first
+    assert store.read("exposure_quarantine").count() == set_aside
     assert again.table.groupBy("expnum").count().where("count > 1").count() == 0
 
     ledger_rows = loads.load_ledger(store, a.listing, a.jobs, a.exposures).table.count()
@@ -112,6 +114,26 @@ def test_loads_are_idempotent(spark, sf0001, store):
     assert loads.load_images(store, store.read(LEDGER.name, LEDGER), a.table("image_headers")).table.count() == images
 
 
+def test_chosen_exposures_and_files_load_again(spark, sf0001, store):
+    a = Archive(spark, sf0001)
+    whole = loads.load_ledger(store, a.listing, a.jobs, a.exposures).table
+    rows = whole.count()
+    chosen = whole.where("filetype = 'fullcat'").select("expnum").distinct().orderBy("expnum").limit(1)
+    expected = whole.join(chosen, "expnum", "left_semi").count()
+    again = loads.load_ledger(store, a.listing, a.jobs, a.exposures, chosen, force=True)
+    assert again.appended.count() == expected and again.table.count() == rows
+
+    # A catalog the ledger does not know is registered when it is named, and loads again only by force.
+    name = again.table.where("filetype = 'fullcat'").first().filename
+    named = spark.createDataFrame([(name,)], "filename string")
+    store.replace(LEDGER.name, tables.delete_by_key(again.table, named, "filename"))
+    inputs = (store, a.table("catalog_objects"), a.table("catalog_headers"), named)
+    loaded = loads.load_objects(*inputs, listing=a.listing).table.count()
+    assert store.read(LEDGER.name).where(f"filename = '{name}'").count() == 1
+    assert loads.load_objects(*inputs).appended.count() == 0
+    assert loads.load_objects(*inputs, force=True).appended.count() == loaded == store.read("objects").count()
+
+
 def test_load_objects_fails_bad_catalogs_alone(spark, sf0001, store):
     a = Archive(spark, sf0001)
     loads.load_ledger(store, a.listing, a.jobs, a.exposures)
