@@ -202,6 +202,16 @@ def choose_local_copies(listing: DataFrame, log: DataFrame, expnums: DataFrame |
     return chosen.join(wanted, "expnum").select("expnum", "nite", F.col("location").alias("path"))
 
 
+def without_usable_copy(listing: DataFrame, chosen: DataFrame, expnums: DataFrame | None = None) -> DataFrame:
+    """``(path, reason)``: one file of each exposure that is held locally but has no row in ``chosen``."""
+    held = raw_exposure_files(listing, "raw").groupBy("expnum").agg(F.min("path").alias("path"))
+    if expnums is not None:
+        held = held.join(expnums, "expnum", "left_semi")
+    return held.join(chosen.select("expnum"), "expnum", "left_anti").select(
+        "path", F.lit("no usable copy under the logged night").alias("reason")
+    )
+
+
 def locate_exposures(
     listing: DataFrame,
     log: DataFrame,

@@ -87,15 +87,17 @@ def load_exposures(
 
     The file of each exposure is chosen as in :func:`reconcile.choose_local_copies`.
     Exposures already in the table are skipped before any header is parsed.
+    Held exposures that are not logged, lie under another night, or have only
+    empty files and broken links go to the quarantine.
     """
     keys = _keys(expnums)
     current = _forced(store, EXPOSURE, keys, force, dry_run)
-    work = reconcile.choose_local_copies(listing, log, keys)
-    work = work.join(current.select("expnum"), "expnum", "left_anti")
+    chosen = reconcile.choose_local_copies(listing, log, keys)
+    work = chosen.join(current.select("expnum"), "expnum", "left_anti")
     rows, errors = _read_headers(raw_headers, work, "path")
     batch = enrich.exposure_enrich(rows)
     if not dry_run:
-        quarantine(store, EXPOSURE.name, errors)
+        quarantine(store, EXPOSURE.name, errors.unionByName(reconcile.without_usable_copy(listing, chosen, keys)))
     appended = conform_and_append(store, EXPOSURE, batch, dry_run)
     table = appended.select(*EXPOSURE.names) if dry_run else store.read(EXPOSURE.name, EXPOSURE)
     return LoadResult(table, appended)

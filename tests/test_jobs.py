@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from skyledger.operators import audit, tables
+from skyledger.operators.inventory import raw_exposure_files
 from skyledger.operators.tables import TableStore, check_batch
 from skyledger.plans import loads
 from skyledger.plans.archive import Archive
@@ -99,6 +100,8 @@ def test_loads_are_idempotent(spark, sf0001, store):
     a = Archive(spark, sf0001)
     first = loads.load_exposures(store, a.listing, a.table("raw_headers"), a.log).table.count()
     set_aside = store.read("exposure_quarantine").count()
+    held = raw_exposure_files(a.listing).select("expnum").distinct().count()
+    assert first + store.read("exposure_rejects").count() + set_aside == held
     again = loads.load_exposures(store, a.listing, a.table("raw_headers"), a.log)
     assert again.appended.count() == 0 and again.table.count() == first
     assert store.read("exposure_quarantine").count() == set_aside
