@@ -18,7 +18,7 @@ from skyledger.llm.languages import UNKNOWN, language_of, learned_from
 from skyledger.llm.mixture import mix
 from skyledger.llm.secret_scan import find_secrets, redact
 from skyledger.llm.simhash import near_duplicates
-from skyledger.llm.text import broadcast_up_to, row_key, settled, share_package, table
+from skyledger.llm.text import broadcast_up_to, first_words, row_key, settled, share_package, table
 from skyledger.session import scratch_folder
 
 KEY = "_row_key"
@@ -57,18 +57,31 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mixture takes words of, with ``taken`` and its source's ``target``.
+    """The texts of the mixture: a row per copy, so that each source's words come to its ``target``.
 
-    Rows that repeat in full come out once, with their taken words summed.
+    A document that the mixture takes several times comes out as often, and one
+    that it takes in part is cut after the words taken; ``n_chars`` follows the
+    cut. ``taken`` is the number of words in the row's text.
     """
-    taken = (
-        mix(keyed(docs), keep=(KEY,))
-        .groupBy(KEY)
-        .agg(F.sum("taken").alias("_taken"), F.max("target").alias("_target"))
-        .where("_taken > 0")
+    # The source is part of the key: equal texts of two sources count towards different targets.
+    rows = docs.withColumn(KEY, row_key(F.to_json(F.struct("doc_id", "source")), F.col("text")))
+    shares = (
+        mix(rows, row_id=KEY)
+        .groupBy(F.col("doc_id").alias(KEY))
+        .agg(F.sum("taken").alias("_words"), F.max("size").alias("_size"), F.max("target").alias("_target"))
+        .where("_words > 0")
     )
-    rows = keyed(docs).join(taken, KEY).dropDuplicates([KEY])
-    return rows.withColumns({"taken": F.col("_taken"), "target": F.col("_target")}).drop(KEY, "_taken", "_target")
+    copies = (
+        rows.join(shares, KEY)
+        .dropDuplicates([KEY])
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("_words") / F.col("_size")))))
+        .withColumn("_taken", F.least("_size", F.col("_words") - (F.col("_copy") - 1) * F.col("_size")))
+    )
+    cut = F.col("_taken") < F.col("_size")
+    copies = copies.withColumn("text", F.when(cut, first_words(F.col("text"), F.col("_taken"))).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        copies = copies.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return copies.select(*docs.columns, F.col("_taken").alias("taken"), F.col("_target").alias("target"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

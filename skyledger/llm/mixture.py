@@ -4,9 +4,9 @@ The corpus is thought of as blocks of ``block_words`` words. Each source has a
 target number of words from its weight. Blocks go to sources, and then to the
 shards of each source, by the Sainte-Lague method: seat ``k`` of a party costs
 a quotient of ``claim / (2k - 1)`` and the highest quotients win. Inside a
-shard the documents lie end to end in a seeded order, and a systematic pass
-with a seeded start picks as many blocks as the shard's quota asks for, after
-as many whole passes as fit in it.
+shard the documents lie end to end in a seeded order. After as many whole
+passes as fit in the shard's quota, its remaining words are the first of that
+order, so documents stay whole but for the last one reached in each shard.
 """
 
 from __future__ import annotations
@@ -83,14 +83,14 @@ def mix(
     block_words: int = 16,
     shard_words: int = 1 << 20,
     seed: int = 42,
-    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each document the mixture takes, repeats counted.
 
     Returns one row per row of ``docs``: ``doc_id, source, size, source_size,
-    target, taken, passes`` and the columns named in ``keep``. ``passes`` whole copies are taken; the rest of
-    ``taken`` comes from selected blocks. No document is taken more than
-    ``most_repeats`` times over.
+    target, taken, passes``. ``taken`` stands for as many whole copies as
+    ``size`` fits into it, and then for the document's first words; ``passes``
+    of the copies come from whole passes. No document is taken more than
+    ``most_repeats`` times over, rounded up.
 
     Null, empty and blank texts have size 0 and give nothing. Null sources
     are one source, last in order. Rows that repeat an id are documents of
@@ -103,7 +103,6 @@ def mix(
             F.col(row_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.size(space_words(F.col(text))).cast("long").alias("size"),
-            F.struct(F.lit(0).alias("none"), *keep).alias("kept"),
         )
     )
     sources = source_targets(
@@ -128,34 +127,14 @@ def mix(
     plan = (
         shards.join(shard_quotas, ["place", "shard"])
         .select("place", "shard", "shard_size", wanted.alias("wanted"), passes.alias("passes"))
-        .withColumn("cells", F.ceil(F.col("shard_size") / block_words))
-        .withColumn(
-            "picked",
-            F.least("cells", F.round((F.col("wanted") - F.col("passes") * F.col("shard_size")) / block_words)),
-        )
-        .withColumn(
-            "start", F.pmod(F.xxhash64(F.lit(seed), "place", "shard"), F.greatest("cells", F.lit(1)))
-        )
     )
 
-    def picked_before(cell: Column) -> Column:
-        """Selected blocks among the first ``cell`` blocks of the shard."""
-        steps = F.floor(((cell - 1) * F.col("picked") + F.col("start")) / F.col("cells"))
-        return steps - F.floor((F.col("start") - F.col("picked")) / F.col("cells"))
-
-    def words_before(word: Column) -> Column:
-        """Words of selected blocks among the first ``word`` words of the shard."""
-        cell = F.floor(word / block_words)
-        inside = (picked_before(cell + 1) - picked_before(cell)) * (word - cell * block_words)
-        return picked_before(cell) * block_words + inside
-
     order = Window.partitionBy("place", "shard").orderBy(drawn(1), "doc_id", "size")
     laid = dealt.drop("of", "quota", "shards").withColumn(
         "end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    extra = F.when(
-        F.col("size") > 0, words_before(F.col("end")) - words_before(F.col("end") - F.col("size"))
-    ).otherwise(0)
+    left = F.col("wanted") - F.col("passes") * F.col("shard_size")
+    extra = F.least(F.greatest(left - (F.col("end") - F.col("size")), F.lit(0)), F.col("size"))
     return laid.join(plan, ["place", "shard"]).select(
         "doc_id",
         "source",
@@ -164,7 +143,6 @@ def mix(
         "target",
         (F.col("passes") * F.col("size") + extra).cast("long").alias("taken"),
         F.col("passes").cast("long").alias("passes"),
-        *[F.col("kept")[name].alias(name) for name in keep],
     )
 
 

@@ -39,6 +39,12 @@ def space_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its first ``count`` words, with the white space between them as it is."""
+    pieces = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return F.regexp_replace(F.array_join(F.slice(pieces, 1, count.cast("int")), ""), r"[\x20\x09-\x0D]+\z", "")
+
+
 def once(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 
 import corpus_pipeline
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontaminate, languages, line_quality, mixture, repeats, secret_scan, simhash, toxicity
-from skyledger.llm.text import table
+from skyledger.llm.text import first_words, table
 
 ODD = [(1, None), (2, ""), (3, "123 !?"), (4, "plain words of a text " * 3000), (4, None), (None, "x")]
 
@@ -88,4 +89,28 @@ def test_pipeline_stages_take_repeated_rows_and_nulls(spark, sf0001):
     rows = [(1, "a b c d e", "en", "s", 9), (1, "a b c d e", "en", "s", 9), (2, None, None, None, None), (None, "f g h i j", "en", None, 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     counts = [stage(spark, docs, sf0001).count() for _, stage in corpus_pipeline.STAGES]
-    assert counts == [3, 3, 4, 4, 1]  # fifteen words are one block, and the larger source gets it
+    # Fifteen words are one block of sixteen, and the larger source gets it: three copies of five words, and one word.
+    assert counts == [3, 3, 4, 4, 4]
+
+
+def test_mixed_texts_meet_the_targets(spark, sf0001):
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(50 + k % 7)), "hot" if k % 10 else "rare") for k in range(300)]
+    rows += [(0, rows[0][1], "hot"), (900, None, "hot"), (901, " \n", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
+    mixed = corpus_pipeline.mixed_sources(spark, docs, sf0001).collect()
+    words, target, whole = Counter(), {}, {r[1] for r in rows}
+    for r in mixed:
+        assert r.taken == len(r.text.split()) and r.n_chars == len(r.text)
+        assert any(text.startswith(r.text) for text in whole if text)
+        words[r.source] += r.taken
+        target[r.source] = r.target
+    size = {s: sum(len((t or "").split()) for _, t, of in rows if of == s) for s in target}
+    assert target["rare"] > 2 * size["rare"] and target["hot"] < 0.8 * size["hot"]  # one is repeated, the other cut
+    assert all(abs(words[s] - t) <= 16 for s, t in target.items())
+    assert sum(r.text not in whole for r in mixed) <= len(target)
+
+
+def test_first_words_keep_their_white_space(spark):
+    text = F.lit(" one\n\ttwo  three\n")
+    got = spark.range(1).select(*[first_words(text, F.lit(n)) for n in (1, 2, 3)]).first()
+    assert tuple(got) == ("one", "one\n\ttwo", "one\n\ttwo  three")
