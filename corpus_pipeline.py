@@ -31,7 +31,10 @@ def keyed(docs: DataFrame) -> DataFrame:
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a language: null texts and texts without a letter."""
     share_package(spark)
-    return docs.where(language_of(F.col("text"), learned_from(docs))["lang"] != UNKNOWN)
+    model = learned_from(docs)
+    if model is None:  # no document names its language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang"] != UNKNOWN)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

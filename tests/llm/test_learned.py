@@ -110,6 +110,12 @@ def test_mixed_texts_meet_the_targets(spark, sf0001):
     assert sum(r.text not in whole for r in mixed) <= len(target)
 
 
+def test_pipeline_keeps_texts_of_unlabelled_tables(spark, sf0001):
+    rows = [(1, "plain words"), (2, "123 !?"), (3, None), (4, ""), (5, "слова")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, sf0001).collect()} == {1, 5}
+
+
 def test_first_words_keep_their_white_space(spark):
     text = F.lit(" one\n\ttwo  three\n")
     got = spark.range(1).select(*[first_words(text, F.lit(n)) for n in (1, 2, 3)]).first()
