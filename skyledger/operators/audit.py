@@ -74,18 +74,18 @@ def integrity_audit(fetched: DataFrame, inventory: DataFrame, checksums: DataFra
     inventory with ``expnum``, ``md5sum`` and ``filesize`` (several rows per
     exposure are all candidates, and the best one decides); ``checksums``
     optionally maps ``path`` to the MD5 of the file's content, null where the
-    file could not be read. Verdicts: ``not in inventory``, ``size mismatch``,
+    file could not be read. Checksums are compared without regard to case. Verdicts: ``not in inventory``, ``size mismatch``,
     ``checksum mismatch``, ``unread``, ``checksum not compared`` (nothing
     differs, but the file or the inventory has no checksum) and ``ok``, which
     takes an equal checksum.
     """
     files = raw_exposure_files(fetched, "raw").select("path", "expnum", "length")
     inv = inventory.where(F.col("expnum").isNotNull()).select(
-        "expnum", F.col("filesize").alias("_size"), F.col("md5sum").alias("_md5"), F.lit(True).alias("_listed")
+        "expnum", F.col("filesize").alias("_size"), F.lower("md5sum").alias("_md5"), F.lit(True).alias("_listed")
     )
     cand = files.join(inv, "expnum", "left")
     if checksums is not None:
-        read = checksums.groupBy("path").agg(F.max("md5").alias("_file_md5")).withColumn("_tried", F.lit(True))
+        read = checksums.groupBy("path").agg(F.max(F.lower("md5")).alias("_file_md5")).withColumn("_tried", F.lit(True))
         cand = cand.join(read, "path", "left")
     else:
         cand = cand.withColumns({"_file_md5": F.lit(None).cast("string"), "_tried": F.lit(None).cast("boolean")})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables an archive folder holds.
 ARCHIVE_TABLES = (
     "file_listing",
+    "file_checksums",
     "raw_headers",
     "remote_inventory",
     "legacy_inventory",

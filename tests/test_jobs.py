@@ -11,7 +11,7 @@ import pytest
 from skyledger.operators import audit, tables
 from skyledger.operators.inventory import raw_exposure_files
 from skyledger.operators.tables import TableStore, check_batch
-from skyledger.plans import loads
+from skyledger.plans import holdings, loads
 from skyledger.plans.archive import Archive
 from skyledger.schemas import LEDGER, PROCTAG, TableSpec
 
@@ -56,6 +56,20 @@ def test_corrupt_file_audit_rules(spark):
     assert sorted(r.expnum for r in ranged.collect()) == [200002, 200003]
 
 
+def test_integrity_audit_compares_checksums(spark, sf001):
+    verdicts = {(r.expnum, r.source): r.verdict for r in holdings.integrity_audit(spark, sf001).collect()}
+    assert verdicts[150096, "remote"] == "checksum mismatch"
+    assert "ok" in verdicts.values()
+
+
+def test_checksums_are_compared_without_regard_to_case(spark):
+    path = "/r/20200101/DECam_00200001.fits.fz"
+    listing = spark.createDataFrame([(path, 10, False, False, True, 1, "raw", T0)], LISTING)
+    inventory = spark.createDataFrame([(200001, "AB12", 10)], "expnum bigint, md5sum string, filesize bigint")
+    sums = spark.createDataFrame([(path, "ab12")], "path string, md5 string")
+    assert audit.integrity_audit(listing, inventory, sums).first().verdict == "ok"
+
+
 def test_check_batch_rejects(spark):
     spec = TableSpec("t", (("k", "bigint", None), ("name", "string", 3), ("x", "float", None)), key=("k",))
     batch = spark.createDataFrame(
