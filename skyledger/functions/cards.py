@@ -105,7 +105,24 @@ def keyword_value(cards: Column, keyword: str) -> Column:
     """Value text of the last card of one keyword, without parsing the whole header.
 
     A filter over the card array, so it is cheap enough for checks that need
-    a single keyword (an extension count, say) from many headers.
+    a single keyword (an extension count, say) from many headers. The cards
+    after it are looked at only when the value ends in ``&``, which the next
+    ``CONTINUE`` cards up to another keyword go on with.
     """
-    hits = F.filter(cards, lambda c: (card_keyword(c) == keyword) & (F.substring(c, 9, 2) == "= "))
-    return card_value(F.try_element_at(hits, F.lit(-1)))
+
+    def named(card: Column) -> Column:
+        return (card_keyword(card) == keyword) & (F.substring(card, 9, 2) == "= ")
+
+    value = card_value(F.try_element_at(F.filter(cards, named), F.lit(-1)))
+    after = F.array_position(F.reverse(F.transform(cards, named)), True) - 1
+    later = F.filter(cards, lambda card, place: place >= F.size(cards) - after)
+
+    def step(read: Column, card: Column) -> Column:
+        key, text = card_keyword(card), read["text"]
+        goes_on = (key == "CONTINUE") & text.endswith("&") & read["open"]
+        other = (F.substring(card, 9, 2) == "= ") & ~key.isin(*COMMENTARY_KEYWORDS)
+        joined = F.concat(F.substring(text, F.lit(1), F.length(text) - 1), card_value(card))
+        return F.struct(F.when(goes_on, joined).otherwise(text).alias("text"), (read["open"] & ~other).alias("open"))
+
+    whole = F.aggregate(later, F.struct(value.alias("text"), F.lit(True).alias("open")), step, lambda read: read["text"])
+    return F.when(value.endswith("&"), whole).otherwise(value)

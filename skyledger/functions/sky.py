@@ -243,3 +243,62 @@ def with_healpix_ring_centre(df: DataFrame, nside: int, pix: str, lon_out: str =
     lat = F.degrees(F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c("z")))))
     df = df.withColumns({lon_out: F.when(valid, lon), lat_out: F.when(valid, lat)})
     return df.drop(*[x for x in df.columns if x.startswith(t)])
+
+
+def separation(ra: Column, dec: Column, ra0: Column, dec0: Column) -> Column:
+    """Distance of two positions on the sphere in degrees, exact also for very small ones."""
+    half = F.pow(F.sin(F.radians(dec - dec0) / 2), 2)
+    half = half + F.cos(F.radians(dec)) * F.cos(F.radians(dec0)) * F.pow(F.sin(F.radians(ra - ra0) / 2), 2)
+    return F.degrees(2 * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+
+
+def _spread_bits(value: Column) -> Column:
+    """The low 24 bits of a number with a zero between each two."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        value = value.bitwiseOR(F.shiftleft(value, shift)).bitwiseAND(F.lit(mask))
+    return value
+
+
+def with_healpix_nested(df: DataFrame, order: int, lon: str, lat: str, out: str = "hpix_nested") -> DataFrame:
+    """``df`` with the NESTED pixel at ``nside = 2**order``; null without a position.
+
+    The pixel's place in one of twelve base faces has two coordinates. Their
+    bits are interleaved, so pixels that are close in number are close on the
+    sky: an order to lay out tables by.
+    """
+    t, nside = "_hn_", 1 << order
+    ns = F.lit(nside).cast("bigint")
+
+    def c(name: str) -> Column:
+        return F.col(t + name)
+
+    def whole(value: Column) -> Column:
+        return F.floor(value).cast("bigint")
+
+    df = df.withColumns({t + "z": F.sin(F.radians(F.col(lat))), t + "tt": F.pmod(F.radians(F.col(lon)), F.lit(2 * math.pi)) / F.lit(math.pi / 2)})
+    middle, slope = nside * (0.5 + c("tt")), nside * c("z") * 0.75
+    narrow = nside * F.sqrt(3 * (1 - F.abs(c("z"))))
+    part = c("tt") - F.floor(c("tt"))
+    df = df.withColumns(
+        {
+            t + "polar": F.abs(c("z")) > F.lit(2.0 / 3.0),
+            t + "up": whole(middle - slope),
+            t + "down": whole(middle + slope),
+            t + "pup": F.least(whole(part * narrow), ns - 1),
+            t + "pdown": F.least(whole((1 - part) * narrow), ns - 1),
+            t + "quarter": F.least(whole(c("tt")), F.lit(3).cast("bigint")),
+        }
+    )
+    up, down = F.shiftright(c("up"), order), F.shiftright(c("down"), order)
+    face = F.when(up == down, F.pmod(up, F.lit(4)) + 4).when(up < down, F.pmod(up, F.lit(4))).otherwise(F.pmod(down, F.lit(4)) + 8)
+    inside = F.lit(nside - 1).cast("bigint")
+    north = c("z") > 0
+    df = df.withColumns(
+        {
+            t + "face": F.when(~c("polar"), face).when(north, c("quarter")).otherwise(c("quarter") + 8),
+            t + "x": F.when(~c("polar"), c("down").bitwiseAND(inside)).when(north, ns - c("pdown") - 1).otherwise(c("pup")),
+            t + "y": F.when(~c("polar"), ns - c("up").bitwiseAND(inside) - 1).when(north, ns - c("pup") - 1).otherwise(c("pdown")),
+        }
+    )
+    df = df.withColumn(out, c("face") * (nside * nside) + _spread_bits(c("x")) + 2 * _spread_bits(c("y")))
+    return df.drop(*[x for x in df.columns if x.startswith(t)])

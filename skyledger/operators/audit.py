@@ -24,16 +24,18 @@ def corrupt_file_audit(
     expmax: int = 100_000_000,
     links: bool = False,
     min_size: int = MIN_SIZE,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(path, expnum, length, verdict, reason)`` for raw files with ``expmin < expnum < expmax``.
 
     Rules in order: without ``links``, links are kept and not looked at
     further; with it, a link to nothing is bad; an empty file (or one of
-    unknown length) is bad; a file under ``min_size`` is bad unless one of
-    its header reads (``raw_headers``: ``path``, ``cards``, ``read_error``)
-    shows the full extension count. Files of ``min_size`` or more are kept
+    unknown length) is bad; a file under ``min_size`` is bad unless its header
+    (``raw_headers``: ``path``, ``cards``, ``read_error``; of several readable
+    ones the greatest card list, as in the header scan) shows the full extension count. Files of ``min_size`` or more are kept
     without opening them. Only the headers of undersized files are looked at,
-    and only their NEXTEND card is read.
+    and only their NEXTEND card is read. ``extra`` names further columns of
+    the files to keep.
     """
     files = raw_exposure_files(listing, "raw").where(
         (F.col("expnum") > F.lit(expmin)) & (F.col("expnum") < F.lit(expmax))
@@ -44,10 +46,11 @@ def corrupt_file_audit(
     readable = raw_headers.where(F.col("cards").isNotNull() & F.col("read_error").isNull())
     whole = (
         readable.join(small, "path", "left_semi")
+        .groupBy("path")
+        .agg(F.max("cards").alias("cards"))
         .select("path", keyword_value(F.col("cards"), "NEXTEND").try_cast("int").alias("_nextend"))
         .where(F.col("_nextend") == WHOLE_NEXTEND)
         .select("path")
-        .distinct()
         .withColumn("_whole", F.lit(True))
     )
     joined = files.join(whole, "path", "left")
@@ -64,6 +67,7 @@ def corrupt_file_audit(
         "length",
         F.when(reason.isNull(), "keep").otherwise("bad").alias("verdict"),
         reason.alias("reason"),
+        *extra,
     )
 
 

@@ -216,17 +216,21 @@ def catalog_verdicts(scanned: DataFrame, arrays: tuple[str, ...] = ("flux_aper",
     )
 
 
+def loadable_catalogs(catalog_objects: DataFrame, catalog_headers: DataFrame) -> DataFrame:
+    """``(catalog, hdr_*)``: one small row for each catalog that has a header and no bad object."""
+    good = catalog_verdicts(catalog_objects).where("n_bad = 0").select("catalog")
+    return catalog_keys(catalog_headers).join(good, "catalog")
+
+
 def loadable_objects(catalog_objects: DataFrame, catalog_headers: DataFrame) -> DataFrame:
-    """Detections of every catalog that has a header and no bad object, with the catalog's header values.
+    """Detections of every loadable catalog, with the catalog's header values.
 
     Catalogs are judged first and reduced to one small row each, which is
     settled in the shared checkpoint folder. Detections are then joined once,
     directly from their scan, so adaptive execution can split a crowded catalog.
     """
-    good = catalog_verdicts(catalog_objects).where("n_bad = 0").select("catalog")
     checkpoint_dir(catalog_objects.sparkSession)
-    keys = catalog_keys(catalog_headers).join(good, "catalog").checkpoint()
-    return catalog_objects.join(keys, "catalog")
+    return catalog_objects.join(loadable_catalogs(catalog_objects, catalog_headers).checkpoint(), "catalog")
 
 
 def object_flatten(scanned: DataFrame) -> ScanResult:
@@ -246,8 +250,11 @@ def object_flatten(scanned: DataFrame) -> ScanResult:
     return ScanResult(object_rows(good), errors)
 
 
-def object_rows(scanned: DataFrame) -> DataFrame:
-    """Object table rows of detections with header values; every object has its twelve apertures."""
+def object_rows(scanned: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Object table rows of detections with header values; every object has its twelve apertures.
+
+    Columns of ``scanned`` named in ``extra`` are kept beside them.
+    """
     if "header" in scanned.columns:
         def value_of(keyword: str) -> Column:
             return header_value(F.col("header"), keyword)
@@ -285,7 +292,7 @@ def object_rows(scanned: DataFrame) -> DataFrame:
         if dtype in ("float", "double"):
             value = _nan_null(value)
         cols.append(value.alias(col_name))
-    return scanned.select(*cols)
+    return scanned.select(*cols, *extra)
 
 
 def effective_zeropoint(zeropoints: DataFrame, exposures: DataFrame) -> DataFrame:

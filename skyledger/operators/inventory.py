@@ -9,7 +9,7 @@ map-side, so a key with very many rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import (
@@ -61,6 +61,18 @@ def raw_exposure_files(listing: DataFrame, tree: str = "raw") -> DataFrame:
     return files.where(F.col("expnum").isNotNull() & F.col("nite").isNotNull())
 
 
+def listing_order() -> Column:
+    """Orders the listing rows of a path; the greatest is its state."""
+    return F.struct(
+        F.col("modified"),
+        F.coalesce(F.col("length"), F.lit(-1)),
+        ~F.col("is_link"),
+        F.col("target_exists"),
+        -F.col("root_rank"),
+        F.col("tree"),
+    )
+
+
 def latest_state(files: DataFrame) -> DataFrame:
     """One row per path: its most recent listing observation.
 
@@ -70,16 +82,8 @@ def latest_state(files: DataFrame) -> DataFrame:
     ``groupBy`` combines map-side, so a path listed very often never sits
     whole in one task.
     """
-    order = F.struct(
-        F.col("modified"),
-        F.coalesce(F.col("length"), F.lit(-1)),
-        ~F.col("is_link"),
-        F.col("target_exists"),
-        -F.col("root_rank"),
-        F.col("tree"),
-    )
     cols = [c for c in files.columns if c != "path"]
-    best = files.groupBy("path").agg(F.max_by(F.struct(*cols), order).alias("_s"))
+    best = files.groupBy("path").agg(F.max_by(F.struct(*cols), listing_order()).alias("_s"))
     return best.select("path", "_s.*")
 
 

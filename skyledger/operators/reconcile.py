@@ -151,7 +151,7 @@ def mirror_link_plan(listing: DataFrame, output_root: str) -> DataFrame:
     return dir_rows.unionByName(file_rows).distinct()
 
 
-def _usable(files: DataFrame) -> DataFrame:
+def usable(files: DataFrame) -> DataFrame:
     """Files that are real copies: not empty, not a broken link."""
     return files.where(
         F.coalesce(F.col("length") > 0, F.lit(False))
@@ -161,7 +161,7 @@ def _usable(files: DataFrame) -> DataFrame:
 
 def _ranked_copies(files: DataFrame, wanted: DataFrame, tier: int, source: str) -> DataFrame:
     """Usable copies of wanted ``(expnum, nite)`` with their place in the preference order."""
-    return _usable(files).join(wanted, ["expnum", "nite"], "left_semi").select(
+    return usable(files).join(wanted, ["expnum", "nite"], "left_semi").select(
         "expnum",
         F.lit(tier).alias("_tier"),
         F.col("root_rank").alias("_rank"),
@@ -171,7 +171,7 @@ def _ranked_copies(files: DataFrame, wanted: DataFrame, tier: int, source: str)
     )
 
 
-def _first_per_expnum(candidates: DataFrame) -> DataFrame:
+def first_per_expnum(candidates: DataFrame) -> DataFrame:
     """``(expnum, source, location)``: the first candidate of each exposure in preference order.
 
     ``min(struct)`` in a ``groupBy`` combines map-side, so an exposure with
@@ -198,7 +198,7 @@ def choose_local_copies(listing: DataFrame, log: DataFrame, expnums: DataFrame |
     """
     wanted = wanted_exposures(log, expnums)
     local = _ranked_copies(raw_exposure_files(listing, "raw"), wanted, 1, "local")
-    chosen = _first_per_expnum(local)
+    chosen = first_per_expnum(local)
     return chosen.join(wanted, "expnum").select("expnum", "nite", F.col("location").alias("path"))
 
 
@@ -237,7 +237,7 @@ def locate_exposures(
         F.concat(F.lit(remote_base.rstrip("/") + "/api/retrieve/"), F.col("_md5")).alias("location"),
         F.lit("remote").alias("source"),
     )
-    best = _first_per_expnum(local.unionByName(mirror).unionByName(remote_rows))
+    best = first_per_expnum(local.unionByName(mirror).unionByName(remote_rows))
     return wanted.join(best, "expnum", "left").select("expnum", "nite", "source", "location")
 
 

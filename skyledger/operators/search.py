@@ -81,9 +81,9 @@ def legacy_archive_search(
     propids: Iterable[str] = (),
     filters: Iterable[str] = DEFAULT_FILTERS,
     exptime: float = MIN_EXPTIME,
-    limit: int = LEGACY_LIMIT,
+    limit: int | None = LEGACY_LIMIT,
 ) -> DataFrame:
-    """The earliest ``limit`` legacy rows, by observation time, that meet the legacy raw search.
+    """The earliest ``limit`` legacy rows (or all), by observation time, that meet the legacy raw search.
 
     ``legacy`` is a normalised legacy inventory (``expnum``, ``nite`` present).
     Telescope ``ct4m``, instrument ``decam``, stage ``RAW`` and type
@@ -109,7 +109,8 @@ def legacy_archive_search(
         & F.col("original_file").rlike(r"DECam_\d+\.fits(\.fz)?$")
         & F.col("expnum").isNotNull()
     )
-    return legacy.where(cond).orderBy("date_obs", "expnum", "archive_file").limit(limit)
+    found = legacy.where(cond)
+    return found if limit is None else found.orderBy("date_obs", "expnum", "archive_file").limit(limit)
 
 
 def release_summary(search: DataFrame) -> DataFrame:

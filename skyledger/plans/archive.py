@@ -84,7 +84,7 @@ class Archive:
         """One exposure row per ``expnum``: the row of the smallest file path."""
         return enrich.one_exposure_per_expnum(self.exposures_by_path)
 
-    def _header_cards_per_file(self) -> DataFrame:
+    def header_cards(self) -> DataFrame:
         """``(path, cards)``: the readable header the scan keeps for each file (the greatest card list)."""
         raw = self.table("raw_headers").where(F.col("cards").isNotNull() & F.col("read_error").isNull())
         return raw.groupBy("path").agg(F.max("cards").alias("cards"))
@@ -98,7 +98,7 @@ class Archive:
         file, instead of parsing whole headers.
         """
         cards = F.col("cards")
-        keyed = self._header_cards_per_file().select(
+        keyed = self.header_cards().select(
             "path",
             enrich.header_text_of_cards(cards, "EXPNUM").try_cast("bigint").alias("expnum"),
             enrich.filter_band(keyword_value(cards, "FILTER")).alias("band"),
@@ -107,13 +107,11 @@ class Archive:
             F.min_by("band", "path").alias("band")
         )
 
-    @property
-    def exposure_summary(self) -> DataFrame:
-        """The exposure columns the selections and calibrations use, one row per exposure.
+    def exposure_values(self, *columns: str) -> DataFrame:
+        """``expnum`` and some columns of :attr:`exposures`, one row per exposure, read from their own cards.
 
-        ``expnum, band, exptime, zd, propid, radeg, decdeg, glat`` with the
-        values and types of :attr:`exposures`, read from the eight cards
-        involved rather than from whole parsed headers.
+        Values and types are those of whole parsed headers. ``ra`` and ``dec``
+        are the position before it is rounded to ``radeg`` and ``decdeg``.
         """
         cards = F.col("cards")
 
@@ -124,28 +122,34 @@ class Archive:
             value = text(keyword).try_cast("float")
             return F.when(~F.isnan(value), value)
 
-        rows = self._header_cards_per_file().select(
+        sky = {"ra": hours_to_degrees(text("RA")), "dec": dms_to_degrees(text("DEC"))}
+        read = {
+            "band": enrich.filter_band(keyword_value(cards, "FILTER")),
+            "exptime": number("EXPTIME"),
+            "zd": number("ZD"),
+            "propid": text("PROPID"),
+            "obstype": text("OBSTYPE"),
+            "date_obs": text("DATE-OBS").try_cast("timestamp_ntz"),
+        }
+        placed = [c for c in columns if c not in read]
+        rows = self.header_cards().select(
             "path",
             text("EXPNUM").try_cast("bigint").alias("expnum"),
-            enrich.filter_band(keyword_value(cards, "FILTER")).alias("band"),
-            number("EXPTIME").alias("exptime"),
-            number("ZD").alias("zd"),
-            text("PROPID").alias("propid"),
-            hours_to_degrees(text("RA")).alias("_ra"),
-            dms_to_degrees(text("DEC")).alias("_dec"),
-        )
-        rows = with_galactic(rows, "_ra", "_dec", "_glon", "_glat").select(
-            "path", "expnum", "band", "exptime", "zd", "propid",
-            F.col("_ra").cast("float").alias("radeg"),
-            F.col("_dec").cast("float").alias("decdeg"),
-            F.col("_glat").cast("float").alias("glat"),
-        )
-        cols = ["band", "exptime", "zd", "propid", "radeg", "decdeg", "glat"]
-        best = rows.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(
-            F.min_by(F.struct(*cols), F.col("path")).alias("_row")
+            *[value.alias(c) for c, value in read.items() if c in columns],
+            *[value.alias(c) for c, value in sky.items() if placed],
         )
+        if "glat" in columns:
+            rows = with_galactic(rows, "ra", "dec", "_glon", "_glat").withColumn("glat", F.col("_glat").cast("float"))
+        if placed:
+            rows = rows.withColumns({"radeg": F.col("ra").cast("float"), "decdeg": F.col("dec").cast("float")})
+        best = rows.where(F.col("expnum").isNotNull()).groupBy("expnum").agg(F.min_by(F.struct(*columns), F.col("path")).alias("_row"))
         return best.select("expnum", "_row.*")
 
+    @property
+    def exposure_summary(self) -> DataFrame:
+        """The exposure columns the selections and calibrations use."""
+        return self.exposure_values("band", "exptime", "zd", "propid", "radeg", "decdeg", "glat")
+
     @property
     def raw_inventory(self) -> DataFrame:
         return raw_inventory(self.listing)

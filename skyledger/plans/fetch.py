@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import reconcile, search
 from ..operators.tables import TableStore
 from ..session import scratch_folder
-from ..sources import idlists, inventories
+from ..sources import idlists, inventories, snapshots
 from .archive import (
     REMOTE_BASE,
     SQL_BLOCKED,
@@ -67,6 +67,21 @@ def legacy_archive_search(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def search_saved_inventories(spark: SparkSession, root: str) -> DataFrame:
+    """Both raw science searches over inventories saved as the archives answer, and read back from there."""
+    a = Archive(spark, root)
+    folder = scratch_folder(spark, "snapshots")
+    snapshots.write_json_snapshot(a.table("remote_inventory"), f"{folder}/remote.json")
+    snapshots.write_votable(a.table("legacy_inventory"), f"{folder}/legacy.vot")
+    remote = inventories.remote_inventory_scan(snapshots.read_json_snapshot(spark, f"{folder}/remote.json"))
+    legacy = inventories.legacy_inventory_scan(snapshots.read_votable(spark, f"{folder}/legacy.vot"))
+    yesterday = (dt.date.fromisoformat(a.today) - dt.timedelta(days=1)).isoformat()
+    columns = ["expnum", "nite", "filter", "exposure", "release_date", "filesize"]
+    found = search.archive_search(remote, tstop=a.today).select(F.lit("remote").alias("service"), F.col("md5sum").alias("row_id"), *columns)
+    old = search.legacy_archive_search(legacy, tstop=yesterday, limit=None)
+    return found.union(old.select(F.lit("legacy"), "archive_file", *columns))
+
+
 def dedup_exposures(spark: SparkSession, root: str) -> DataFrame:
     """One searched inventory row per exposure, with its row count."""
     return Archive(spark, root).candidates().select("expnum", "md5sum", "n_rows")
@@ -280,3 +295,10 @@ ORDER BY date_obs, expnum, archive_file
 LIMIT 250000"""
 
 INVENTORY_EXPORT_SQL = REMOTE_INVENTORY_SCAN_SQL
+
+SEARCH_SAVED_INVENTORIES_SQL = f"""SELECT 'remote' AS service, md5sum AS row_id, expnum, nite, filter, exposure, release_date, filesize
+FROM (WITH {SQL_REMOTE},
+{SQL_SEARCH}
+SELECT * FROM search)
+UNION ALL
+SELECT 'legacy', archive_file, expnum, nite, filter, exposure, release_date, filesize FROM ({LEGACY_ARCHIVE_SEARCH_SQL})"""

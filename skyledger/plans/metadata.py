@@ -103,11 +103,11 @@ def effective_zeropoint(spark: SparkSession, root: str) -> DataFrame:
 
 def _sky(a: Archive) -> DataFrame:
     """``(path, radeg, decdeg)`` of each readable raw header, in double precision."""
-    h = F.col("header")
-    return a.raw_header_scan.rows.select(
+    cards = F.col("cards")
+    return a.header_cards().select(
         "path",
-        hours_to_degrees(enrich.header_text(h, "RA")).alias("radeg"),
-        dms_to_degrees(enrich.header_text(h, "DEC")).alias("decdeg"),
+        hours_to_degrees(enrich.header_text_of_cards(cards, "RA")).alias("radeg"),
+        dms_to_degrees(enrich.header_text_of_cards(cards, "DEC")).alias("decdeg"),
     )
 
 

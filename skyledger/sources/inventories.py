@@ -87,19 +87,6 @@ def legacy_inventory_scan(legacy: DataFrame, night_from: str = "start_date") ->
     )
 
 
-def read_votable(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a VOTable file, columns named after its ``FIELD`` elements, all as text.
-
-    The field names (a few dozen at most) are fetched to the driver to name
-    the columns; the rows themselves stay distributed.
-    """
-    fields = spark.read.format("xml").option("rowTag", "FIELD").option("inferSchema", "false").load(path)
-    names = [r["_name"] for r in fields.select("_name").collect()]
-    rows = spark.read.format("xml").option("rowTag", "TR").option("inferSchema", "false").load(path)
-    cells = F.col("TD")
-    return rows.select(*[F.try_element_at(cells, F.lit(i + 1)).cast("string").alias(n) for i, n in enumerate(names)])
-
-
 # Keeps padding, empty strings apart from nulls, and quotes and line breaks inside values.
 CSV_OPTIONS = {
     "header": True,

@@ -101,8 +101,9 @@ def _product_expnums(batch: DataFrame) -> DataFrame:
     return batch.select(_product_expnum().alias("expnum")).where(F.col("expnum").isNotNull()).distinct()
 
 
-def _run(stream: DataFrame, checkpoint: str, handle) -> None:
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def drained(stream: DataFrame, checkpoint: str, handle, output_mode: str = "append") -> None:
+    """Runs a stream over all that has arrived, a micro-batch at a time, and waits for its end."""
+    query = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -134,7 +135,7 @@ def ingest_exposures(
                 store.replace(EXPOSURE.name, loads.tables.delete_by_key(current, changed, "expnum"))
         loads.load_exposures(store, seen, raw_headers, log, expnums=touched)
 
-    _run(listing_stream(spark, landing, files_per_batch), checkpoint, handle)
+    drained(listing_stream(spark, landing, files_per_batch), checkpoint, handle)
     return store.read(EXPOSURE.name, EXPOSURE)
 
 
@@ -174,5 +175,5 @@ def ingest_ledger(
             rows = rows.join(store.read(LEDGER.name, LEDGER).select("filename"), "filename", "left_anti")
         loads.conform_and_append(store, LEDGER, rows)
 
-    _run(listing_stream(spark, landing, files_per_batch), checkpoint, handle)
+    drained(listing_stream(spark, landing, files_per_batch), checkpoint, handle)
     return store.read(LEDGER.name, LEDGER)

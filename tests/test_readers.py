@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from skyledger.sources import headers, inventories, zeropoints
+from skyledger.sources import headers, inventories, snapshots, zeropoints
 
 BLOCK = 2880
 
@@ -94,7 +94,7 @@ def test_votable(spark, tmp_path):
         "<TR><TD>b.fits.fz</TD><TD>30.5</TD><TD>/d/DECam_00200002.fits.fz</TD></TR>"
         "</TABLEDATA></DATA></TABLE></RESOURCE></VOTABLE>"
     )
-    rows = inventories.read_votable(spark, str(path)).orderBy("archive_file").collect()
+    rows = snapshots.read_votable(spark, str(path)).orderBy("archive_file").collect()
     assert [(r.archive_file, r.exposure, r.dtacqnam) for r in rows] == [
         ("a.fits.fz", "90", "/d/DECam_00200001.fits.fz"),
         ("b.fits.fz", "30.5", "/d/DECam_00200002.fits.fz"),
