@@ -28,7 +28,7 @@ FILTERS = "ABCDE"
 SHORT, REPETITIVE, SHOUTING, MARKED_UP, COPIED = (1 << k for k in range(len(FILTERS)))
 
 
-def shard(rows: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[pa.RecordBatch]:
+def shard(rows: pa.RecordBatch, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """CSR shards of a batch of texts: ``rows`` as they are, row bounds, columns, counts and the shard's own words."""
     start, bounds, columns, counts, known = 0, [0], [], [], {}
 
@@ -43,7 +43,7 @@ def shard(rows: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[pa.Record
         return pa.RecordBatch.from_arrays(values, ["rows", "bounds", "columns", "counts", "words"])
 
     for place, text in enumerate(texts):
-        words = (text or b"").split()  # bytes: ASCII white space only
+        words = (text.as_py() or b"").split()  # bytes: ASCII white space only
         codes = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
         column, count = np.unique(codes, return_counts=True)
         columns.append(column)
@@ -64,9 +64,9 @@ def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFra
     """The document-term matrix of ``docs`` in shards, and its dictionary.
 
     The matrix has a row per shard: ``rows`` (all other columns of ``docs``, in
-    order), ``bounds``, ``columns`` and ``counts``: row ``i`` has ``counts[k]``
-    of the word ``columns[k]`` for ``k`` from ``bounds[i]`` to
-    ``bounds[i + 1]``. The dictionary has ``word`` (UTF-8 bytes) and ``column``.
+    order), ``bounds``, ``columns``, ``counts`` and ``sums``: row ``i`` has
+    ``counts[k]`` of the word ``columns[k]`` for ``k`` from ``bounds[i]`` to
+    ``bounds[i + 1]``, and ``sums[i]`` words in all. The dictionary has ``word`` (UTF-8 bytes) and ``column``.
 
     Words are what ASCII white space separates, in the case they have. Null and
     blank texts have an empty row; rows that repeat have a row each. An empty
@@ -80,7 +80,7 @@ def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFra
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *names, body = batch.schema.names
-            yield from shard(batch.select(names), batch.column(body).to_pylist())
+            yield from shard(batch.select(names), batch.column(body))
 
     texts = docs.select(*others.columns, F.col(text).cast("binary").alias("_body"))
     local = written(texts.mapInArrow(shards, T.StructType(form + lists(words=T.BinaryType()))).withColumn("shard", F.monotonically_increasing_id()))
@@ -96,26 +96,20 @@ def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFra
                 known = np.empty(len(names), np.int64)
                 known[places] = names
                 columns = pa.ListArray.from_arrays(pa.array([0, len(columns)], pa.int32()), pa.array(known[columns]))
-                yield pa.RecordBatch.from_arrays([one.column("rows"), one.column("bounds"), columns, one.column("counts")], ["rows", "bounds", "columns", "counts"])
+                bounds, counts = (one.column(c).flatten().to_numpy() for c in ("bounds", "counts"))
+                sums = np.diff(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[bounds])
+                values = [one.column("rows"), one.column("bounds"), columns, one.column("counts"), pa.array([sums], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(values, ["rows", "bounds", "columns", "counts", "sums"])
 
-    matrix = local.drop("words").join(names, "shard", "left").mapInArrow(renamed, T.StructType(lists(rows=others.schema, bounds=integer, columns=long, counts=integer)))
-    return matrix, dictionary
+    form = lists(rows=others.schema, bounds=integer, columns=long, counts=integer, sums=long)
+    return local.drop("words").join(names, "shard", "left").mapInArrow(renamed, T.StructType(form)), dictionary
 
 
 def word_counts(matrix: DataFrame) -> DataFrame:
     """The documents of the matrix with ``n_words``, their row sum, and ``n_distinct``, their nonzero entries."""
-    rows = matrix.schema["rows"].dataType.elementType
-    schema = T.StructType([*rows.fields, T.StructField("n_words", T.LongType()), T.StructField("n_distinct", T.LongType())])
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                one = batch.slice(k, 1)
-                bounds, counts = (one.column(name).flatten().to_numpy().astype(np.int64) for name in ("bounds", "counts"))
-                sums = np.concatenate([[0], np.cumsum(counts)])[bounds]
-                yield pa.RecordBatch.from_arrays([*one.column("rows").flatten().flatten(), pa.array(np.diff(sums)), pa.array(np.diff(bounds))], schema.names)
-
-    return matrix.select("rows", "bounds", "counts").mapInArrow(counted, schema)
+    nonzero = lambda k: (F.get("bounds", k + 1) - F.get("bounds", k)).cast("long")
+    counted = F.transform("rows", lambda row, k: F.struct(row.alias("row"), F.get("sums", k).alias("n_words"), nonzero(k).alias("n_distinct")))
+    return matrix.select(F.inline(counted)).select("row.*", "n_words", "n_distinct")
 
 
 def filter_orders(spark: SparkSession) -> DataFrame:
@@ -156,9 +150,8 @@ def failed_filters(
     """
     body = F.coalesce(F.col(text), F.lit(""))
     capitals = F.length(F.regexp_replace(body, "[^A-Z]+", ""))
-    own = flag(100 * capitals > most_capitals * F.length(body), SHOUTING).bitwiseOR(
-        flag(F.length(F.translate(body, signs, "")) < F.length(body), MARKED_UP)
-    )
+    marked = body.rlike("[" + "".join(rf"\{sign}" for sign in signs) + "]")
+    own = flag(100 * capitals > most_capitals * F.length(body), SHOUTING).bitwiseOR(flag(marked, MARKED_UP))
     read = docs.select(
         F.col(row_id).alias("doc_id"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
