@@ -17,14 +17,14 @@ import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.text import crc_fold, table
 
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
-# Longer runs of letters are scored in stretches of this many characters.
+# Longer runs of letters are scored in stretches of this many characters, each going on where the last one ended.
 WORD_LETTERS = 32
 VOCABULARY_FILE = "piece_bpe_32k.model"
 START = "▁"
@@ -39,14 +39,7 @@ def vocabulary(path: str) -> list[str]:
 
 def word_counts(text: str) -> dict[str, int]:
     """Marked words of a text, in lower case, with how often each occurs."""
-    found = Counter(LETTERS.findall(text.lower()))
-    counts = {START + w: n for w, n in found.items()}
-    for word in [w for w in counts if len(w) > WORD_LETTERS]:
-        n = counts.pop(word)
-        for at in range(0, len(word), WORD_LETTERS):
-            part = word[at : at + WORD_LETTERS]
-            counts[part] = counts.get(part, 0) + n
-    return counts
+    return {START + w: n for w, n in Counter(LETTERS.findall(text.lower())).items()}
 
 
 class Lattice:
@@ -58,8 +51,8 @@ class Lattice:
 
     BASE, MIX, TABLE_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), 20
 
-    def __init__(self, pieces: list[str], most_letters: int = 10):
-        self.longest = min(max(map(len, pieces)), most_letters)
+    def __init__(self, pieces: list[str]):
+        self.longest = max(map(len, pieces))
         self.size = len(pieces)
         hashes = np.zeros(len(pieces), np.uint64)
         for k, piece in enumerate(pieces):
@@ -91,24 +84,57 @@ class Lattice:
         return found
 
     @staticmethod
-    def forward(found: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        """Summed probability of the first characters of each word: (word, end, language)."""
+    def forward(found: np.ndarray, odds: np.ndarray, begun: np.ndarray | None = None) -> np.ndarray:
+        """Summed probability of the first characters of each word: (word, end, language).
+
+        ``begun`` has the sums of the first ends, if they are known.
+        """
         total = np.zeros((*found.shape[:2], odds.shape[1]))
-        total[:, 0] = 1
-        for end in range(1, found.shape[1]):
-            for size in range(1, min(end, found.shape[2]) + 1):
+        first = 1 if begun is None else begun.shape[1]
+        total[:, :first] = 1 if begun is None else begun
+        some = (found >= 0).any(0)
+        for end in range(first, found.shape[1]):
+            for size in np.flatnonzero(some[end, : min(end, found.shape[2])]) + 1:
                 total[:, end] += total[:, end - size] * odds[found[:, end, size - 1]]
         return total
 
 
+def run_scores(words: list[str], lattice: Lattice, odds: np.ndarray) -> np.ndarray:
+    """Log probability of long runs of letters in each language.
+
+    Stretches overlap by the longest piece, so no piece is lost between them;
+    the sums are scaled after each, so they don't vanish however long a run is.
+    """
+    lengths = np.array([len(w) for w in words])
+    out, scale = np.empty((len(words), odds.shape[1])), np.zeros((len(words), odds.shape[1]))
+    recent = np.ones((len(words), 1, odds.shape[1]))
+    for start in range(0, lengths.max(), WORD_LETTERS):
+        on = np.flatnonzero(lengths > start)
+        back = recent.shape[1] - 1
+        found = lattice.spots([words[k][start - back : start + WORD_LETTERS] for k in on])
+        total = lattice.forward(found, odds, recent[on])
+        ended = lengths[on] <= start + WORD_LETTERS
+        done = on[ended]
+        out[done] = np.log(total[ended, lengths[done] - start + back]) + scale[done]
+        kept = total[:, -min(total.shape[1], lattice.longest + 1) :]
+        recent = np.ones((len(words), *kept.shape[1:]))
+        recent[on[~ended]] = (kept / kept[:, -1:])[~ended]
+        scale[on[~ended]] += np.log(kept[~ended, -1])
+    return out
+
+
 def word_scores(words: list[str], lattice: Lattice, odds: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language; ``odds`` ends with the unknown piece and a zero row."""
     out = np.empty((len(words), odds.shape[1]))
     order = sorted(range(len(words)), key=lambda k: len(words[k]))
     for at in range(0, len(order), 4096):  # words of like length share their passes
         part = order[at : at + 4096]
-        total = lattice.forward(lattice.spots([words[k] for k in part]), odds)
-        out[part] = np.log(total[np.arange(len(part)), [len(words[k]) for k in part]])
+        short = [k for k in part if len(words[k]) <= WORD_LETTERS]
+        if short:
+            total = lattice.forward(lattice.spots([words[k] for k in short]), odds)
+            out[short] = np.log(total[np.arange(len(short)), [len(words[k]) for k in short]])
+        if long := part[len(short) :]:
+            out[long] = run_scores([words[k] for k in long], lattice, odds)
     return out
 
 
@@ -194,8 +220,9 @@ def learn_languages(
     """Piece probabilities of every language of ``labelled``, or None if it has no labelled text.
 
     The fit uses about ``texts_per_language`` texts a language, chosen by a
-    hash of their id, and their ``words_per_language`` most frequent words;
-    both bounds keep what reaches the driver small at any input size.
+    hash of their id, and their ``words_per_language`` most frequent words of
+    up to 32 letters; these bounds keep what reaches the driver small at any
+    input size.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(row_id).cast("string")).alias("draw")
@@ -209,18 +236,20 @@ def learn_languages(
     words = (
         rows.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+        .where(F.length("word") < WORD_LETTERS)
         .groupBy("lang", "word")
         .count()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+        .where(F.col("place") <= words_per_language)
     )
+    frequent: dict[str, Counter] = {name: Counter() for name in sizes}
+    for r in words.collect():
+        frequent[r["lang"]][START + r["word"].lower()] += r["count"]
     pieces = vocabulary(vocabulary_path)
     lattice = Lattice(pieces)
     names, columns = sorted(sizes), []
     for name in names:
-        top = words.where(F.col("lang") == name).orderBy(F.desc("count"), "word").limit(words_per_language).collect()
-        counts: Counter = Counter()
-        for r in top:
-            for w, n in word_counts(r["word"]).items():
-                counts[w] += n * r["count"]
+        counts = frequent[name]
         odds = np.append(np.full(len(pieces) + 1, 1 / (len(pieces) + 1)), 0.0)[:, None]
         for _ in range(rounds if counts else 0):
             uses = expected_pieces(list(counts), np.fromiter(counts.values(), float, len(counts)), lattice, odds)
@@ -234,7 +263,9 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     """Struct of the predicted ``lang`` and its posterior probability ``score``.
 
     Null texts, texts without a letter, and every text when there is no model
-    are ``und`` with score 0. Whole texts are scored, however long.
+    are ``und`` with score 0. Whole texts are scored, however long. Of equally
+    likely languages the first by name counts. Texts that repeat agree; an empty
+    table gives an empty result, and other columns play no part.
     """
     if model is None:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))

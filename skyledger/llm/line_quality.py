@@ -24,6 +24,8 @@ MEASURES = len(CLASSES) + 5
 FEATURES = 1 + 3 * MEASURES
 # Texts of each label that teach the field, at any corpus size.
 LABELLED_ROWS = 600
+# Lines of the texts that share a pass, padding included.
+BATCH_LINES = 50_000
 
 
 def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +86,10 @@ class LineField:
         lengths = np.array([len(x) for x in features], int)
         order = np.argsort(lengths, kind="stable")
         order = order[lengths[order] > 0]
-        for part in np.array_split(order, len(order) // 128 + 1):
+        while len(order):
+            # As many texts as fit when padded to the longest of them; one at least.
+            cells = lengths[order[:128]] * np.arange(1, len(order[:128]) + 1)
+            part, order = np.split(order, [max(int((cells <= BATCH_LINES).sum()), 1)])
             if len(part):
                 votes = np.zeros((len(part), lengths[part[-1]]))
                 for row, k in enumerate(part):
@@ -152,7 +157,11 @@ def learn_quality(
 
 
 def quality_of(text: Column, field: LineField, empty: float) -> Column:
-    """Quality of a text from 0 to 1; null, empty and blank texts get ``empty``."""
+    """Quality of a text from 0 to 1; null, empty and blank texts get ``empty``.
+
+    Whole texts are read, however many lines they have. Texts that repeat
+    agree; an empty table gives an empty result, and other columns play no part.
+    """
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

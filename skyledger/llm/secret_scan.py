@@ -16,9 +16,11 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.text import row_key, table
+from skyledger.llm.text import once, row_key, table
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
+# Characters of a text's blocks when pieces are cut from it.
+BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def match_spans(text: Column, rule: Rule) -> Column:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         kept = F.coalesce(F.length(x["value"]) >= rule.least, F.lit(False))
         return F.struct(
-            end.alias("at"), F.when(kept, F.concat(state["spans"], span)).otherwise(state["spans"]).cast(SPANS).alias("spans")
+            end.alias("at"), F.when(kept, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")
         )
 
     return F.when(text.rlike(rule.pattern), F.aggregate(parts, nothing, step)["spans"]).otherwise(
@@ -164,31 +166,32 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, row_id: str =
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """``text`` with every stretch that secrets cover replaced by one ``mark``; the array is ordered by start."""
-    opening = F.filter(
-        F.transform(
-            secrets,
-            # A span opens a stretch if none before it reaches its start.
-            lambda s, i: F.struct(
-                s["start"].alias("start"),
-                F.coalesce(F.array_max(F.slice(secrets["end"], 1, i)), F.lit(-1)).alias("before"),
-            ),
-        ),
-        lambda s: s["start"] > s["before"],
-    )
-    ends = F.concat(F.slice(opening["before"], 2, F.size(opening)), F.array(F.array_max(secrets["end"])))
-
-    def pieces(starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda s, i: F.substring(
-                text, (s["before"] + 1).cast("int"), F.greatest(s["start"] - s["before"], F.lit(0)).cast("int")
-            ),
-        )
+    form = "struct<end:bigint,opening:array<struct<start:bigint,before:bigint>>>"
+
+    def step(state: Column, s: Column) -> Column:
+        # A span opens a stretch if none before it reaches its start.
+        opened = F.concat(state["opening"], F.array(F.struct(s["start"].alias("start"), state["end"].alias("before"))))
+        opening = F.when(s["start"] > state["end"], opened).otherwise(state["opening"])
+        return F.struct(F.greatest(state["end"], s["end"]).alias("end"), opening.alias("opening"))
+
+    covered = F.aggregate(secrets, F.struct(F.lit(-1).alias("end"), F.array().alias("opening")).cast(form), step)
+    # Blocks of the text, so that cutting a piece doesn't read the text from its start.
+    starts = F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int"))
+    blocks = F.transform(starts, lambda k: F.substring(text, k * BLOCK + 1, F.lit(BLOCK)))
+    parts = F.struct(covered.alias("covered"), blocks.alias("blocks"))
+    return F.when(F.size(secrets) > 0, once(parts, lambda p: joined(p["covered"], p["blocks"], F.length(text), mark))).otherwise(text)
+
+
+def joined(covered: Column, blocks: Column, length: Column, mark: str) -> Column:
+    """What lies before, between and after the covered stretches of a text, joined by ``mark``."""
+
+    def piece(start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, (start - first * BLOCK + 1).cast("int"), (end - start).cast("int"))
 
-    first = F.substring(text, F.lit(1), opening[0]["start"].cast("int"))
-    rest = F.slice(pieces(opening), 2, F.size(opening))
-    last = F.substring(text, (F.element_at(ends, -1) + 1).cast("int"), F.length(text))
-    return F.when(F.size(secrets) > 0, F.array_join(F.concat(F.array(first), rest, F.array(last)), mark)).otherwise(text)
+    between = F.transform(covered["opening"], lambda s: piece(F.greatest(s["before"], F.lit(0)), s["start"]))
+    return F.array_join(F.concat(between, F.array(piece(covered["end"], length))), mark)
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Texts are folded first: accents go, look-alike letters of other scripts and
 digits inside words become the Latin letters they stand for. The lexicon holds
 word beginnings that labelled toxic texts use far more than others. Longer
 entries without weight are exceptions: harmless words that begin like a toxic
-one. A text's weight per word and its total weight give a probability.
+one, and harmless phrases of two words around one. A text's weight per word and its total weight give a probability.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.text import crc_fold, drawn_labels, table
+from skyledger.llm.text import broadcast_up_to, crc_fold, drawn_labels, settled, table
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = str.maketrans("авеікмнорстухѕјαεικνορτυχ", "abeikmhopctyxsjaeiknoptux")
@@ -48,6 +48,16 @@ def entries(words: list[str]) -> set[str]:
     return starts | {f" {w} " for w in distinct if len(w) >= SHORTEST}
 
 
+def phrases(words: list[str], telling: dict[str, float]) -> set[str]:
+    """Pairs of neighbouring words of a text, as entries, of which one matches a ``telling`` entry."""
+
+    def tells(word: str) -> bool:
+        return f" {word} " in telling or any(f" {word[:n]}" in telling for n in range(SHORTEST, min(len(word), LONGEST) + 1))
+
+    known = {w: tells(w) for w in set(words)}
+    return {f" {a}  {b} " for a, b in zip(words, words[1:], strict=False) if known[a] or known[b]}
+
+
 @dataclass
 class ToxicLexicon:
     """Entries with their weights (0 for exceptions), and the logistic curve over :meth:`measures`."""
@@ -111,37 +121,37 @@ def learn_lexicon(
         "part", F.pmod(F.shiftright("draw", 20), F.lit(3))
     )
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for at, body in zip(batch["label"], batch["text"], strict=True):
-                seen[at].update(entries(folded_words(body or "")))
-            for at, counts in seen.items():
-                yield pd.DataFrame({"entry": list(counts), "label": at, "n": list(counts.values())}, columns=["entry", "label", "n"])
+    def weighed(entries_of: Callable[[list[str]], set[str]]) -> DataFrame:
+        """Each entry with the texts of both labels that hold it, and its log ratio."""
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+                for at, body in zip(batch["label"], batch["text"], strict=True):
+                    seen[at].update(entries_of(folded_words(body or "")))
+                for at, counts in ((at, counts) for at, counts in seen.items() if counts):
+                    yield pd.DataFrame({"entry": list(counts), "label": at, "n": list(counts.values())}, columns=["entry", "label", "n"])
+
+        counted = drawn.where("part > 0").select("label", "text").mapInPandas(count, "entry string, label int, n long")
+        totals = [F.sum(F.when(F.col("label") == at, F.col("n")).otherwise(0)).alias(name) for at, name in ((1, "toxic"), (0, "clean"))]
+        return counted.groupBy("entry").agg(*totals).withColumn("weight", weight)
 
     of_part = {(r["label"], r["taught"]): r["count"] for r in drawn.groupBy("label", (F.col("part") > 0).alias("taught")).count().collect()}
     toxic, clean = of_part.get((1, True), 0), of_part.get((0, True), 0)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    counted = (
-        drawn.where("part > 0")
-        .select("label", "text")
-        .mapInPandas(count, "entry string, label int, n long")
-        .groupBy("entry")
-        .agg(
-            F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-            F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"),
-        )
-        .withColumn("weight", weight)
-    )
     telling = (F.col("weight") >= 1) & (F.col("weight") * F.col("toxic") >= evidence)
     harmless = (F.col("weight") < 0.5) & (F.col("clean") >= 3)
-    kept = counted.where(telling | harmless).orderBy(F.desc(F.abs(F.col("weight")) * (F.col("toxic") + F.col("clean"))), "entry")
-    found = {True: {}, False: {}}
-    for kind, condition in ((True, telling), (False, harmless)):
-        found[kind] = {r["entry"]: r["weight"] for r in kept.where(condition).limit(most_entries).collect()}
-    starts = {e for e in found[True] if not e.endswith(" ")}
-    exceptions = {e: 0.0 for e in found[False] if any(e[:n] in starts for n in range(SHORTEST + 1, len(e)))}
-    lexicon = ToxicLexicon(found[True] | exceptions, np.zeros(3))
+    counted = settled(weighed(entries))
+    strongest = counted.where(telling).orderBy(F.desc(F.col("weight") * (F.col("toxic") + F.col("clean"))), "entry")
+    found = {r["entry"]: r["weight"] for r in strongest.limit(most_entries).collect()}
+    # Only harmless entries that would take a match from a telling one are of use; the drawn texts bound their number.
+    starts = [(e,) for e in found if not e.endswith(" ")]
+    longer = F.explode(F.transform(F.sequence(F.lit(SHORTEST + 1), F.length("entry") - 1), lambda n: F.substring("entry", F.lit(1), n)))
+    words = counted.where(harmless & (F.length("entry") > SHORTEST + 1)).select("entry", longer.alias("start"))
+    words = words.join(drawn.sparkSession.createDataFrame(starts, "start string"), "start").select("entry").distinct()
+    pairs = weighed(lambda words: phrases(words, found)).where(harmless).select("entry")
+    exceptions = {r["entry"]: 0.0 for r in words.union(pairs).collect() if r["entry"] not in found}
+    lexicon = ToxicLexicon(found | exceptions, np.zeros(3))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = lexicon.matcher()
@@ -161,7 +171,12 @@ def learn_lexicon(
 
 
 def toxicity_of(text: Column, lexicon: ToxicLexicon) -> Column:
-    """Probability from 0 to 1 that a text is toxic. Null and empty texts match nothing and get the lowest one."""
+    """Probability from 0 to 1 that a text is toxic.
+
+    Null and empty texts match nothing and get the lowest one. Whole texts are
+    read. Texts that repeat agree; an empty table gives an empty result, and
+    other columns play no part.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -178,6 +193,6 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(crc_fold(F.col("doc_id"), 5) != 0)
     drawn, sizes = drawn_labels(labels, "toxic", "doc_id", LABELLED_ROWS)
-    lexicon = learn_lexicon(docs.join(F.broadcast(drawn), "doc_id"), rows_per_label=LABELLED_ROWS, sizes=sizes)
+    lexicon = learn_lexicon(docs.join(broadcast_up_to(drawn, 10 * LABELLED_ROWS), "doc_id"), rows_per_label=LABELLED_ROWS, sizes=sizes)
     scored = docs.select("doc_id", (crc_fold(F.col("doc_id"), 5) == 0).alias("held_out"), toxicity_of(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
