@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.decontaminate import contaminated_words
+from skyledger.llm.decontaminate import contaminated_words, item_words
 from skyledger.llm.languages import UNKNOWN, language_of, learned_from
 from skyledger.llm.mixture import mix
 from skyledger.llm.secret_scan import find_secrets, redact
@@ -22,6 +22,7 @@ from skyledger.llm.text import broadcast_up_to, first_words, row_key, settled, s
 from skyledger.session import scratch_folder
 
 KEY = "_row_key"
+WINDOW_WORDS = 10
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -29,34 +30,57 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without a letter."""
+    """Names the language of documents that lack one, and drops those without any.
+
+    Null texts and texts without a letter have no language. A ``lang`` that is
+    there stays. If no document names its language, nothing can be learned:
+    only the documents without a letter go. Rows that repeat agree, an empty
+    table stays empty, and other columns stay as they are.
+    """
     share_package(spark)
     model = learned_from(docs)
-    if model is None:  # no document names its language
+    if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(F.col("text"), model)["lang"] != UNKNOWN)
+    read = docs.withColumn(KEY, language_of(F.col("text"), model)["lang"]).where(F.col(KEY) != UNKNOWN)
+    return read.withColumn("lang", F.coalesce("lang", KEY)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group; rows that repeat in full stay once."""
+    """Keeps the document with the smallest id of every near-duplicate group; rows that repeat in full stay once.
+
+    Null, empty and blank texts are one group. An empty table stays empty, and
+    other columns stay as they are.
+    """
     share_package(spark)
     kept = near_duplicates(docs).where("key = kept_key").select(F.col("key").alias(KEY)).distinct()
     return keyed(docs).join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a ten-word window of a benchmark item."""
-    found = contaminated_words(docs, table(spark, folder, "benchmark"))
+    """Drops documents that hold a ten-word window of a benchmark item.
+
+    Items of fewer words are left out: a text that says "yes" has not leaked
+    the answer "Yes". Null texts hold nothing, rows that repeat agree, and an
+    empty table stays empty; other columns stay as they are.
+    """
+    items = table(spark, folder, "benchmark").where(F.size(item_words(F.col("text"))) >= WINDOW_WORDS)
+    found = contaminated_words(docs, items, window_words=WINDOW_WORDS)
     leaks = settled(found.where("n_hit > 0").select(F.col("key").alias(KEY)).distinct())
     return keyed(docs).join(broadcast_up_to(leaks, 500_000), KEY, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps every document, with a mark in place of each secret; ``n_chars`` follows the new text."""
+    """Keeps every document, with a mark in place of each secret; ``n_chars`` follows the new text.
+
+    Null and empty texts stay as they are, rows that repeat are treated alike,
+    and an empty table stays empty. A column named ``secrets`` keeps its values.
+    """
+    names = docs.columns
+    docs = docs.withColumnRenamed("secrets", KEY)
     found = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+    return found.drop("secrets").withColumnRenamed(KEY, "secrets").select(names)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,8 +88,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     A document that the mixture takes several times comes out as often, and one
     that it takes in part is cut after the words taken; ``n_chars`` follows the
-    cut. ``taken`` is the number of words in the row's text.
+    cut. ``taken`` is the number of words in the row's text. Columns already
+    named ``taken`` and ``target`` are replaced. Texts without a word, null ones
+    included, are never taken; rows that repeat count once; an empty table stays
+    empty.
     """
+    docs = docs.drop("taken", "target")
     # The source is part of the key: equal texts of two sources count towards different targets.
     rows = docs.withColumn(KEY, row_key(F.to_json(F.struct("doc_id", "source")), F.col("text")))
     shares = (
