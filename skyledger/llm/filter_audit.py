@@ -160,7 +160,8 @@ def failed_filters(
         F.col(text).alias("_body"),
     )
     matrix, _ = term_matrix(read, "_body")
-    counted = word_counts(matrix)
+    # Written once: the search for copies and the verdicts both read these short rows.
+    counted = written(word_counts(matrix))
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id")
     copied = counted.groupBy("digest").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     judged = counted.join(broadcast_up_to(copied, 500_000), "digest", "left")
