@@ -227,6 +227,13 @@ def load_objects(
             F.lit(force) | F.col("status").isNull() | (F.col("status") != "uploaded")
         )
     work = work.select("filename", F.col("filepath").alias("catalog"))
+    return _load_catalogs(store, work, catalog_objects, catalog_headers, dry_run)
+
+
+def _load_catalogs(
+    store: TableStore, work: DataFrame, catalog_objects: DataFrame, catalog_headers: DataFrame, dry_run: bool
+) -> LoadResult:
+    """Loads the catalogs of ``work`` (``filename``, ``catalog``), in place of rows loaded before, and sets their status."""
     objects = catalog_objects.join(work.select("catalog"), "catalog", "left_semi")
     heads = catalog_headers.join(work.select(F.col("catalog").alias("path")), "path", "left_semi")
 
@@ -254,6 +261,62 @@ def load_objects(
     return LoadResult(store.read(OBJECTS.name, OBJECTS), appended)
 
 
+class NamedCatalogs(NamedTuple):
+    """What became of named catalog files, and the names that are none."""
+
+    files: DataFrame
+    rejected: DataFrame
+
+
+def load_named_catalogs(
+    store: TableStore,
+    paths: DataFrame,
+    catalog_objects: DataFrame,
+    catalog_headers: DataFrame,
+    force: bool = False,
+) -> NamedCatalogs:
+    """Load the detections of the catalog files in ``paths``, wherever they lie.
+
+    Files that the ledger lacks are registered first, whether or not their
+    job has finished. Files already ``uploaded`` are left alone unless
+    ``force`` is set; then their new rows replace the old ones. Of several paths
+    with one file name the smallest counts. Names that are no catalog's go to
+    the quarantine.
+
+    ``files`` has one row per file loaded: its ``filename`` and ``path``, whether it was
+    ``newly_registered``, its ``status``, and ``n_objects``, its rows in the object table.
+    """
+    parsed = ledger.classify_products(paths.select("path").where(F.col("path").isNotNull()).distinct())
+    parsed = parsed.withColumn("catalog", ledger.file_path(F.col("path"), F.col("filename"), F.col("compression")))
+    is_catalog = F.col("error").isNull() & (F.col("filetype") == "fullcat")
+    reason = F.coalesce(F.col("error"), F.lit("not an object catalog"))
+    rejected = parsed.where(~F.coalesce(is_catalog, F.lit(False))).select(F.col("catalog").alias("path"), reason.alias("reason"))
+    quarantine(store, OBJECTS.name, rejected)
+
+    known = store.read(LEDGER.name, LEDGER).select("filename", "status", F.lit(True).alias("_known"))
+    fields = [c for c in LEDGER.names if c not in ("filename", "status")]
+    named = parsed.where(is_catalog).groupBy("filename").agg(F.min_by(F.struct("catalog", *fields), "catalog").alias("_r"))
+    named = named.select("filename", "_r.*").join(known, "filename", "left")
+    if not force:
+        named = named.where(F.col("status").isNull() | (F.col("status") != "uploaded"))
+    # Written down before the ledger changes: it says which files were new.
+    named = store.create("_named_catalogs", named)
+    unknown = named.where(F.col("_known").isNull()).withColumn("status", F.lit("processed"))
+    conform_and_append(store, LEDGER, unknown.select(*LEDGER.names))
+
+    table = _load_catalogs(store, named.select("filename", "catalog"), catalog_objects, catalog_headers, False).table
+    counts = table.groupBy("filename").agg(F.count(F.lit(1)).alias("n_objects"))
+    statuses = store.read(LEDGER.name, LEDGER).select("filename", "status")
+    files = named.drop("status", "path").join(statuses, "filename").join(counts, "filename", "left").select(
+        "filename",
+        F.col("catalog").alias("path"),
+        F.col("_known").isNull().alias("newly_registered"),
+        "status",
+        F.coalesce("n_objects", F.lit(0)).alias("n_objects"),
+    )
+    return NamedCatalogs(files, rejected)
+
+
 class TwoSources(ValueError):
     """A tag load was given both caller SQL and an id list."""
 
@@ -360,6 +423,28 @@ def run_load_objects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reload_failed_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after exposures with a failed catalog are registered anew, so that all their files load again."""
+    a = Archive(spark, root)
+    store = _store(spark, "reload-ledger")
+    _ledger_into(store, a)
+    load_objects(store, a.table("catalog_objects"), a.table("catalog_headers"))
+    failed = store.read(LEDGER.name, LEDGER).where(F.col("status") == "failed").select("expnum")
+    result = load_ledger(store, a.listing, a.jobs, a.exposure_bands, failed, force=True)
+    return result.table.select("filename", "path", "expnum", "ccdnum", "band", "filetype", "status")
+
+
+def run_load_named_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Load every catalog file there is again, also those of unfinished jobs."""
+    a = Archive(spark, root)
+    store = _store(spark, "load-named-catalogs")
+    _ledger_into(store, a)
+    objects, heads = a.table("catalog_objects"), a.table("catalog_headers")
+    load_objects(store, objects, heads)
+    paths = heads.select("path").union(objects.select("catalog").distinct())
+    return load_named_catalogs(store, paths, objects, heads, force=True).files
+
+
 # Parameters of the tag job run over an archive folder.
 TAG_NAME = "science_cut"
 TAG_CREATED_BY = "skyledger"
@@ -412,6 +497,33 @@ LOAD_OBJECTS_SQL = f"""WITH {SQL_LEDGER},
 SELECT filename, object_number, expnum, ccdnum, nite, band, ra, dec, flux_aper_1, flux_aper_12
 FROM object_rows WHERE catalog IN (SELECT filepath FROM ledger WHERE filetype = 'fullcat')"""
 
+_SQL_GOOD_CATALOG = """{path} IN (SELECT path FROM catalog_headers)
+         AND {path} NOT IN (SELECT catalog FROM catalog_objects GROUP BY catalog
+                            HAVING NOT bool_and(coalesce(len(flux_aper) = 12 AND len(fluxerr_aper) = 12, false)))"""
+
+RELOAD_FAILED_EXPOSURES_SQL = f"""WITH {SQL_LEDGER},
+judged AS (
+    SELECT *, CASE WHEN filetype <> 'fullcat' THEN 'processed' WHEN {_SQL_GOOD_CATALOG.format(path="filepath")}
+                   THEN 'uploaded' ELSE 'failed' END AS outcome
+    FROM ledger
+)
+SELECT filename, path, expnum, ccdnum, band, filetype,
+       CASE WHEN expnum IN (SELECT expnum FROM judged WHERE outcome = 'failed') THEN 'processed' ELSE outcome END AS status
+FROM judged"""
+
+LOAD_NAMED_CATALOGS_SQL = f"""WITH {SQL_LEDGER},
+named AS (
+    SELECT regexp_extract(path, '[^/]*$') AS filename, min(path) AS path
+    FROM (SELECT path FROM catalog_headers UNION SELECT catalog FROM catalog_objects)
+    WHERE regexp_matches(path, '(^|/)D[0-9]{{8}}_[^_/]+_[0-9]+_r[0-9]+p[0-9]+_fullcat\\.fits$')
+    GROUP BY 1
+),
+judged AS (SELECT *, {_SQL_GOOD_CATALOG.format(path="named.path")} AS good FROM named)
+SELECT filename, path, filename NOT IN (SELECT filename FROM ledger) AS newly_registered,
+       CASE WHEN good THEN 'uploaded' ELSE 'failed' END AS status,
+       CASE WHEN good THEN (SELECT count(*) FROM catalog_objects o WHERE o.catalog = judged.path) ELSE 0 END AS n_objects
+FROM judged"""
+
 LOAD_TAG_SQL = f"""WITH tagged AS ({TAG_SCIENCE_CUT_SQL})
 SELECT expnum, 'science_cut' AS tag, TIMESTAMP '2023-01-01 00:00:00' AS created_date, 'skyledger' AS created_by
 FROM tagged"""
