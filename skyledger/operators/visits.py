@@ -2,15 +2,46 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sky import separation
+from ..session import checkpoint_dir
 from .photometry import best_depths, science_exposures
 from .sky_match import AXES, has_position, linked_groups, near_pairs, unit_vector
 
 SOURCE_BANDS = ("g", "r", "i", "z")
 
 
+def _linked_cubes(places: DataFrame, degrees: float) -> DataFrame:
+    """``(node, group)`` of the cubes that hold places linked by steps of at most ``degrees``.
+
+    ``places`` has ``ra``, ``dec`` and ``cube``, so small that all places in it are
+    linked. Every place is compared with one place of each cube nearby, which
+    links most cubes that belong together. Only pairs of cubes that are near
+    and still apart then have all their places compared.
+    """
+    firsts = places.groupBy("cube").agg(F.min(F.struct("ra", "dec")).alias("_p")).select("cube", "_p.*").checkpoint()
+    near_firsts = firsts.select(F.col("cube").alias("near_cube"), F.col("ra").alias("near_ra"), F.col("dec").alias("near_dec"))
+    met = near_pairs(places.select("cube", "ra", "dec"), near_firsts, degrees)
+    links = met.select(F.col("cube").alias("a"), F.col("near_cube").alias("b")).where("a <> b").distinct().checkpoint()
+    groups = linked_groups(links)
+
+    # Two cubes with linked places lie within three steps: one between the places, less than one inside each cube.
+    apart = near_pairs(firsts, near_firsts, 3 * degrees).where("cube < near_cube").select("cube", "near_cube")
+    for side in ("cube", "near_cube"):
+        of_side = groups.select(F.col("node").alias(side), F.col("group").alias(f"{side}_group"))
+        apart = apart.join(of_side, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
+    apart = apart.where("cube_group <> near_cube_group").select("cube", "near_cube")
+    others = places.select(F.col("cube").alias("near_cube"), F.col("ra").alias("near_ra"), F.col("dec").alias("near_dec"))
+    compared = apart.join(places.select("cube", "ra", "dec"), "cube").join(others, "near_cube")
+    close = separation(F.col("ra"), F.col("dec"), F.col("near_ra"), F.col("near_dec")) <= degrees
+    more = compared.where(close).select(F.col("cube").alias("a"), F.col("near_cube").alias("b")).distinct().checkpoint()
+    return groups if more.isEmpty() else linked_groups(links.union(more))
+
+
 def merge_detections(detections: DataFrame, arcseconds: float = 1.0) -> DataFrame:
     """One row per source: detections linked by steps of at most ``arcseconds``, whatever their file or band.
 
@@ -22,25 +53,22 @@ def merge_detections(detections: DataFrame, arcseconds: float = 1.0) -> DataFram
     Detections at exactly the same place are summed up first, so only distinct
     places are compared, however often a place was visited.
     """
-    member = F.struct("filename", "object_number")
-    sums = {"n": F.count(F.lit(1)), "member": F.min(member)}
+    checkpoint_dir(detections.sparkSession)
+    sums = {"n": F.count(F.lit(1)), "member": F.min(F.struct("filename", "object_number"))}
     for band in SOURCE_BANDS:
         mag = F.when(F.col("band") == band, F.col("mag_auto"))
         sums |= {f"sum_{band}": F.sum(mag), f"n_{band}": F.count(mag)}
     places = detections.where(has_position("ra", "dec")).groupBy("ra", "dec").agg(*[v.alias(k) for k, v in sums.items()])
-    places = places.withColumn("place", F.struct("ra", "dec")).checkpoint()
-
-    near = places.select(F.col("ra").alias("near_ra"), F.col("dec").alias("near_dec"))
-    pairs = near_pairs(places.select("ra", "dec"), near, arcseconds / 3600)
-    groups = linked_groups(pairs.select(F.struct("ra", "dec").alias("a"), F.struct(F.col("near_ra").alias("ra"), F.col("near_dec").alias("dec")).alias("b")))
-    placed = places.join(groups.withColumnRenamed("node", "place"), "place", "left")
-    placed = placed.withColumns(unit_vector(F.col("ra"), F.col("dec")))
+    places = places.withColumns(unit_vector(F.col("ra"), F.col("dec")))
+    half_step = math.radians(arcseconds / 3600) / 2
+    places = places.withColumn("cube", F.struct(*[F.floor(F.col(a) / half_step).alias(a) for a in AXES])).checkpoint()
 
-    sources = placed.groupBy(F.coalesce("group", "place").alias("group")).agg(
+    groups = _linked_cubes(places, arcseconds / 3600).withColumnRenamed("node", "cube")
+    sources = places.join(groups, "cube", "left").groupBy(F.coalesce("group", "cube").alias("group")).agg(
         F.min("member").alias("member"),
         F.sum("n").alias("n_detections"),
         *[F.sum(F.col(a) * F.col("n")).alias(a) for a in AXES],
-        *[(F.try_divide(F.sum(f"sum_{b}"), F.sum(f"n_{b}"))).alias(f"mag_{b}") for b in SOURCE_BANDS],
+        *[F.try_divide(F.sum(f"sum_{b}"), F.sum(f"n_{b}")).alias(f"mag_{b}") for b in SOURCE_BANDS],
     )
     ra = F.pmod(F.degrees(F.atan2("y", "x")), F.lit(360.0))
     return sources.select(
