@@ -29,12 +29,12 @@ def has_position(ra: str, dec: str) -> Column:
     return F.coalesce((F.abs(ra) < math.inf) & (F.abs(dec) <= 90), F.lit(False))
 
 
-def in_cube(rows: DataFrame, vector: dict[str, Column], side: float) -> DataFrame:
+def in_cube(rows: DataFrame, vector: dict[str, Column], side: float | Column) -> DataFrame:
     """``rows`` with the cube ``_x``, ``_y``, ``_z`` that holds their direction."""
     return rows.withColumns({f"_{a}": F.floor(vector[a] / side) for a in AXES})
 
 
-def in_near_cubes(rows: DataFrame, vector: dict[str, Column], reach: Column, side: float) -> DataFrame:
+def in_near_cubes(rows: DataFrame, vector: dict[str, Column], reach: Column, side: float | Column) -> DataFrame:
     """``rows`` once for each cube that comes within ``reach`` (a length) of their direction along every axis."""
     for a in AXES:
         first, last = F.floor((vector[a] - reach) / side), F.floor((vector[a] + reach) / side)

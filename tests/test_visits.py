@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from skyledger.operators import photometry
+from skyledger.operators import footprints, photometry
 from skyledger.operators.sky_match import linked_groups
 from skyledger.operators.visits import merge_detections, template_exposures
 
@@ -108,3 +108,53 @@ def test_clouds_stand_out_from_the_line(spark):
     assert all(math.isclose(got[i].expected, line[i], abs_tol=1e-6) for i in range(50))
     assert got[100].expected == got[101].expected == 27.5
     assert photometry.photometric_exposures(exposures.where(F.lit(False)), zeropoints).collect() == []
+
+
+def test_places_in_footprints_anywhere_on_the_sphere(spark):
+    """Small and large footprints across ra 0 and around a pole, and four that are none."""
+    def box(ra, dec, half):
+        wide = half / math.cos(math.radians(dec))
+        return [((ra - wide) % 360, dec - half), ((ra + wide) % 360, dec - half), ((ra + wide) % 360, dec + half), ((ra - wide) % 360, dec + half)]
+
+    shapes = {
+        "zero": box(0.0, 0.0, 0.1), "turned": box(0.05, 0.05, 0.1)[::-1], "large": box(359.9, 0.0, 2.0),
+        "pole": [(0.0, 89.9), (90.0, 89.9), (180.0, 89.9), (270.0, 89.9)], "south": box(120.0, -60.0, 0.15),
+        "crossed": [box(10.0, 0.0, 0.1)[i] for i in (0, 2, 1, 3)], "flat": [(1.0, 0.0), (1.1, 0.0), (1.2, 0.0), (1.3, 0.0)],
+        "beyond": [(0.0, 89.9), (1.0, 89.9), (1.0, 90.1), (0.0, 90.1)],
+    }
+    def cards(corners):
+        values = [(f"{k}C{i}", v) for i, c in enumerate(corners, 1) for k, v in zip(("RA", "DEC"), c)]
+        return [f"{k:<8}= {v!r:>20}".ljust(80) for k, v in values]
+
+    rows = [(name, cards(corners), None) for name, corners in shapes.items()]
+    rows += [("missing", cards(shapes["zero"])[1:], None), ("unread", None, "made-up error")]
+    found = footprints.image_footprints(spark.createDataFrame(rows, "path string, cards array<string>, read_error string"))
+    assert {r.path for r in found.left_out.collect()} == {"crossed", "flat", "beyond", "missing"}
+    assert found.images.count() == 5
+
+    rng = random.Random(7)
+    places = [(rng.uniform(-0.3, 0.3) % 360, rng.uniform(-0.3, 0.3)) for _ in range(300)]
+    places += [(rng.uniform(0, 360), rng.uniform(89.8, 90)) for _ in range(100)] + [(rng.uniform(119, 121), rng.uniform(-60.3, -59.7)) for _ in range(100)]
+    places += [(math.nan, 0.0), (0.0, 91.0), (None, 0.0), (180.0, 0.0), (180.0, -90.0)]
+
+    def inside(place, corners):
+        """The sum of the angles under which the edges are seen is a full turn."""
+        p = vector(*place)
+        seen = []
+        for c in corners:
+            v = vector(*c)
+            along = sum(a * b for a, b in zip(p, v))
+            seen.append([a - along * b for a, b in zip(v, p)])
+        turn = 0.0
+        for u, v in zip(seen, seen[1:] + seen[:1]):
+            cross = (u[1] * v[2] - u[2] * v[1], u[2] * v[0] - u[0] * v[2], u[0] * v[1] - u[1] * v[0])
+            turn += math.atan2(sum(a * b for a, b in zip(p, cross)), sum(a * b for a, b in zip(u, v)))
+        return abs(turn) > math.pi and sum(a * b for a, b in zip(p, vector(*corners[0]))) > 0
+
+    expected = {
+        (n, name) for n, place in enumerate(places[:500]) for name in ("zero", "turned", "large", "pole", "south") if inside(place, shapes[name])
+    }
+    df = spark.createDataFrame([(n, *p) for n, p in enumerate(places)], "n long, at_ra double, at_dec double")
+    got = [(r.n, r.path) for r in footprints.images_of_places(df, found.images, "at_ra", "at_dec").collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and {name for _, name in got} == {"zero", "turned", "large", "pole", "south"}
+    assert footprints.images_of_places(df, found.images.limit(0), "at_ra", "at_dec").collect() == []
