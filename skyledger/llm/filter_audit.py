@@ -15,52 +15,49 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.llm.text import broadcast_up_to, share_package, table, written
 
-# Entries of the matrix a shard holds before it is closed.
-SHARD_ENTRIES = 2_000_000
+# Bytes of text in a shard; only a longer single text exceeds them.
+SHARD_BYTES = 16_000_000
 
 FILTERS = "ABCDE"
 SHORT, REPETITIVE, SHOUTING, MARKED_UP, COPIED = (1 << k for k in range(len(FILTERS)))
 
 
-def shard(rows: pa.RecordBatch, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def shard(rows: pa.RecordBatch, texts: pa.Array, most_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
     """CSR shards of a batch of texts: ``rows`` as they are, row bounds, columns, counts and the shard's own words."""
-    start, bounds, columns, counts, known = 0, [0], [], [], {}
-
-    def closed(end: int) -> pa.RecordBatch:
-        part = pa.StructArray.from_arrays(rows.slice(start, end - start).columns, rows.schema.names)
-        arrays = [np.array(bounds, np.int32), *(np.concatenate(parts).astype(np.int32) for parts in (columns, counts))]
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // most_bytes, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        n = int(end - start)
+        split = pc.ascii_split_whitespace(texts.slice(start, n))
+        row = np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False))
+        words = split.flatten()
+        filled = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves an empty word
+        coded = words.filter(filled).dictionary_encode()
+        row = row[filled.to_numpy(zero_copy_only=False)]
+        size = max(len(coded.dictionary), 1)
+        entries, counts = np.unique(row * size + coded.indices.to_numpy(), return_counts=True)
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(entries // size, minlength=n))])
+        part = pa.StructArray.from_arrays(rows.slice(start, n).columns, rows.schema.names)
         values = [
-            pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), part),
-            *(pa.array([a], pa.list_(pa.int32())) for a in arrays),
-            pa.array([list(known)], pa.list_(pa.binary())),
+            pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), part),
+            *(pa.array([a.astype(np.int32)], pa.list_(pa.int32())) for a in (bounds, entries % size, counts)),
+            pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary.cast(pa.binary())),
         ]
-        return pa.RecordBatch.from_arrays(values, ["rows", "bounds", "columns", "counts", "words"])
-
-    for place, text in enumerate(texts):
-        words = (text.as_py() or b"").split()  # bytes: ASCII white space only
-        codes = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
-        column, count = np.unique(codes, return_counts=True)
-        columns.append(column)
-        counts.append(count)
-        bounds.append(bounds[-1] + len(column))
-        if bounds[-1] >= SHARD_ENTRIES:
-            yield closed(place + 1)
-            start, bounds, columns, counts, known = place + 1, [0], [], [], {}
-    if start < len(texts):
-        yield closed(len(texts))
+        yield pa.RecordBatch.from_arrays(values, ["rows", "bounds", "columns", "counts", "words"])
 
 
 def lists(**elements: T.DataType) -> list[T.StructField]:
     return [T.StructField(name, T.ArrayType(of)) for name, of in elements.items()]
 
 
-def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
+def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
     """The document-term matrix of ``docs`` in shards, and its dictionary.
 
     The matrix has a row per shard: ``rows`` (all other columns of ``docs``, in
@@ -80,9 +77,9 @@ def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFra
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *names, body = batch.schema.names
-            yield from shard(batch.select(names), batch.column(body))
+            yield from shard(batch.select(names), batch.column(body), shard_bytes)
 
-    texts = docs.select(*others.columns, F.col(text).cast("binary").alias("_body"))
+    texts = docs.select(*others.columns, F.col(text).cast("string").alias("_body"))
     local = written(texts.mapInArrow(shards, T.StructType(form + lists(words=T.BinaryType()))).withColumn("shard", F.monotonically_increasing_id()))
     words = local.select("shard", F.posexplode("words").alias("place", "word"))
     dictionary = written(words.select("word").distinct().withColumn("column", F.monotonically_increasing_id()))
@@ -136,6 +133,7 @@ def flag(failed: Column, bit: int) -> Column:
 def failed_filters(
     docs: DataFrame, row_id: str = "doc_id", text: str = "text", part: str = "source",
     least_words: int = 200, least_distinct: int = 50, most_capitals: int = 2, signs: str = "#$%&*|",
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Which filters each document fails: ``doc_id``, ``part`` and ``fails``, a bit per filter.
 
@@ -159,7 +157,7 @@ def failed_filters(
         F.unhex(F.md5(body)).alias("digest"),
         F.col(text).alias("_body"),
     )
-    matrix, _ = term_matrix(read, "_body")
+    matrix, _ = term_matrix(read, "_body", shard_bytes)
     # Written once: the search for copies and the verdicts both read these short rows.
     counted = written(word_counts(matrix))
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id")

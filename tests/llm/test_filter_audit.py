@@ -62,18 +62,16 @@ def texts(spark):
     return spark.createDataFrame([(*r, "noise", 1) for r in ROWS], "doc_id long, text string, source string, part string, rows int")
 
 
-@pytest.mark.parametrize("entries", [filter_audit.SHARD_ENTRIES, 3])
-def test_audit_matches_loops(spark, texts, monkeypatch, entries):
-    monkeypatch.setattr(filter_audit, "SHARD_ENTRIES", entries)
+@pytest.mark.parametrize("shard_bytes", [filter_audit.SHARD_BYTES, 3])
+def test_audit_matches_loops(spark, texts, shard_bytes):
     labels = spark.createDataFrame(LABELS, "doc_id long, quality int, toxic int")
-    got = filter_audit.order_audit(filter_audit.failed_filters(texts), labels)
+    got = filter_audit.order_audit(filter_audit.failed_filters(texts, shard_bytes=shard_bytes), labels)
     columns = ["part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
     assert Counter(tuple(r) for r in got.select(columns).collect()) == expected_rows()
 
 
-def test_matrix_gives_the_words_back(texts, monkeypatch):
-    monkeypatch.setattr(filter_audit, "SHARD_ENTRIES", 200)
-    matrix, dictionary = filter_audit.term_matrix(texts.select("doc_id", "text"))
+def test_matrix_gives_the_words_back(texts):
+    matrix, dictionary = filter_audit.term_matrix(texts.select("doc_id", "text"), shard_bytes=200)
     words = {r["column"]: bytes(r["word"]).decode() for r in dictionary.collect()}
     got = []
     for shard in matrix.collect():
