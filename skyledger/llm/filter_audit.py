@@ -30,7 +30,10 @@ SHORT, REPETITIVE, SHOUTING, MARKED_UP, COPIED = (1 << k for k in range(len(FILT
 
 
 def shard(rows: pa.RecordBatch, texts: pa.Array, most_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
-    """CSR shards of a batch of texts: ``rows`` as they are, row bounds, columns, counts and the shard's own words."""
+    """CSR shards of a batch of texts: ``rows`` as they are, row bounds, columns, counts and the shard's own words.
+
+    Bounds, columns and counts are the bytes of 32-bit integers, which Spark stores whole.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // most_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
@@ -47,7 +50,7 @@ def shard(rows: pa.RecordBatch, texts: pa.Array, most_bytes: int = SHARD_BYTES)
         part = pa.StructArray.from_arrays(rows.slice(start, n).columns, rows.schema.names)
         values = [
             pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), part),
-            *(pa.array([a.astype(np.int32)], pa.list_(pa.int32())) for a in (bounds, entries % size, counts)),
+            *(pa.array([a.astype(np.int32).tobytes()], pa.binary()) for a in (bounds, entries % size, counts)),
             pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary.cast(pa.binary())),
         ]
         yield pa.RecordBatch.from_arrays(values, ["rows", "bounds", "columns", "counts", "words"])
@@ -72,7 +75,8 @@ def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BY
     share_package(docs.sparkSession)
     others = docs.drop(text)
     integer, long = T.IntegerType(), T.LongType()
-    form = lists(rows=others.schema, bounds=integer, columns=integer, counts=integer)
+    packed = [T.StructField(name, T.BinaryType()) for name in ("bounds", "columns", "counts")]
+    form = [*lists(rows=others.schema), *packed, *lists(words=T.BinaryType())]
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +84,7 @@ def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BY
             yield from shard(batch.select(names), batch.column(body), shard_bytes)
 
     texts = docs.select(*others.columns, F.col(text).cast("string").alias("_body"))
-    local = written(texts.mapInArrow(shards, T.StructType(form + lists(words=T.BinaryType()))).withColumn("shard", F.monotonically_increasing_id()))
+    local = written(texts.mapInArrow(shards, T.StructType(form)).withColumn("shard", F.monotonically_increasing_id()))
     words = local.select("shard", F.posexplode("words").alias("place", "word"))
     dictionary = written(words.select("word").distinct().withColumn("column", F.monotonically_increasing_id()))
     names = words.join(dictionary, "word").groupBy("shard").agg(F.collect_list("place").alias("places"), F.collect_list("column").alias("names"))
@@ -89,13 +93,13 @@ def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BY
         for batch in batches:
             for k in range(batch.num_rows):
                 one = batch.slice(k, 1)
-                places, names, columns = (one.column(c).flatten().to_numpy() for c in ("places", "names", "columns"))
+                places, names = (one.column(c).flatten().to_numpy() for c in ("places", "names"))
+                bounds, columns, counts = (np.frombuffer(one.column(c)[0].as_py(), np.int32) for c in ("bounds", "columns", "counts"))
                 known = np.empty(len(names), np.int64)
                 known[places] = names
-                columns = pa.ListArray.from_arrays(pa.array([0, len(columns)], pa.int32()), pa.array(known[columns]))
-                bounds, counts = (one.column(c).flatten().to_numpy() for c in ("bounds", "counts"))
                 sums = np.diff(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[bounds])
-                values = [one.column("rows"), one.column("bounds"), columns, one.column("counts"), pa.array([sums], pa.list_(pa.int64()))]
+                arrays = (bounds, known[columns], counts, sums)
+                values = [one.column("rows"), *(pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), pa.array(a)) for a in arrays)]
                 yield pa.RecordBatch.from_arrays(values, ["rows", "bounds", "columns", "counts", "sums"])
 
     form = lists(rows=others.schema, bounds=integer, columns=long, counts=integer, sums=long)
