@@ -192,3 +192,26 @@ def test_load_tag_sources_and_key(spark, store):
     assert table.count() == 3 and table.select("expnum", "tag").distinct().count() == 3
     with pytest.raises(loads.TwoSources):
         loads.load_tag(store, "T", "me", when, sql=more, ids=ids)
+
+
+def test_named_catalogs_load_once_unless_forced(spark, sf0001, store):
+    """Two given catalogs under other directories, one of them twice, and two names that are no catalogs."""
+    a = Archive(spark, sf0001)
+    objects, heads = a.table("catalog_objects"), a.table("catalog_headers")
+    first, second = [r[0] for r in heads.join(objects.where("size(flux_aper) = 12"), heads.path == objects.catalog).select("path").distinct().orderBy("path").limit(2).collect()]
+    paths = spark.createDataFrame([(p,) for p in (first, "/zz/" + first.rsplit("/", 1)[1], second, "/a/notes.txt", "/a/Merg_allZP_D00200001_r1p1.csv", None)], "path string")
+
+    loaded = loads.load_named_catalogs(store, paths, objects, heads)
+    assert {r.path for r in loaded.rejected.collect()} == {"/a/notes.txt", "/a/Merg_allZP_D00200001_r1p1.csv"}
+    files = {r.path: r for r in loaded.files.collect()}
+    assert set(files) == {first, second} and all(r.newly_registered for r in files.values())
+    before = sorted(map(repr, store.read("objects").collect()))
+    assert len(before) == sum(r.n_objects for r in files.values())
+
+    uploaded = {p for p, r in files.items() if r.status == "uploaded"}
+    assert uploaded
+    again = {r.path for r in loads.load_named_catalogs(store, paths, objects, heads).files.collect()}
+    assert again == set(files) - uploaded
+    forced = loads.load_named_catalogs(store, paths, objects, heads, force=True).files.collect()
+    assert {(r.path, r.newly_registered, r.n_objects) for r in forced} == {(p, False, r.n_objects) for p, r in files.items()}
+    assert sorted(map(repr, store.read("objects").collect())) == before
