@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators import audit, tables
 from skyledger.operators.inventory import raw_exposure_files
@@ -90,6 +91,16 @@ def test_check_batch_rejects(spark):
         check_batch(batch.drop("x"), spec)
 
 
+def test_append_writes_whole_rows_twice_at_most(spark, tmp_path):
+    spec = TableSpec("t", (("k", "bigint", None), ("name", "string", 80)), key=("k",))
+    batch = spark.range(20_000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("name"))
+    store = TableStore(spark, str(tmp_path))
+    assert tables.conform_and_append(store, spec, batch.union(batch.limit(1))).count() == 19_999
+    assert store.read("t_rejects").count() == 2
+    size = {d.name: sum(f.stat().st_size for f in d.rglob("*.parquet")) for d in tmp_path.iterdir()}
+    assert sum(size.values()) < 2.5 * size["t"]
+
+
 def test_delete_by_key_strips_directories_and_survives_reread(spark, store):
     rows = spark.createDataFrame(
         [("a.csv", 1), ("a.csv", 1), ("b.csv", 2), ("c.csv", 3)], "source_file string, expnum bigint"
