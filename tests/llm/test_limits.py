@@ -64,6 +64,13 @@ def test_ratios_by_array_and_by_join_agree(spark, monkeypatch, arrays):
     assert scores == sorted((r.doc_id, round(sum(map(counts.get, r.g)) / len(r.g), 9) if r.g else 0.0) for r in grams)
 
 
+def test_many_buckets_need_no_join_of_grams(spark):
+    docs = spark.createDataFrame([(k, f"some words {k} of a text", k < 5) for k in range(20)], "doc_id long, text string, good boolean")
+    judged = quality_rules.quality_rules(docs, F.col("good"), buckets=1 << 23)
+    assert "Generate" not in judged._jdf.queryExecution().optimizedPlan().toString()
+    assert judged.count() == 20
+
+
 def test_buckets_grow_with_the_corpus(spark):
     docs = spark.range(10).select(F.lit("x" * 100).alias("text"))
     assert quality_rules.bucket_count(docs) == 1 << 16
